@@ -316,10 +316,14 @@ class Models:
     def _given(self, name: str) -> DataFrame | None:
         return self.upstream.get(name)
 
+    def _pick(self, name: str, build) -> DataFrame:
+        given = self._given(name)
+        return given if given is not None else build()
+
     # bronze
     @cached_property
     def stg_funds(self) -> DataFrame:
-        return self._given("stg_funds") or S.stg_funds(self.feeds.docs(R.FUNDS))
+        return self._pick("stg_funds", lambda: S.stg_funds(self.feeds.docs(R.FUNDS)))
 
     @cached_property
     def quote_rows(self) -> DataFrame:
@@ -338,30 +342,30 @@ class Models:
 
     @cached_property
     def stg_distributions(self) -> DataFrame:
-        return self._given("stg_distributions") or S.stg_distributions(self.feeds.docs(R.DISTRIBUTIONS))
+        return self._pick("stg_distributions", lambda: S.stg_distributions(self.feeds.docs(R.DISTRIBUTIONS)))
 
     @cached_property
     def stg_splits(self) -> DataFrame:
-        return self._given("stg_splits") or S.stg_splits(self.feeds.docs(R.SPLITS))
+        return self._pick("stg_splits", lambda: S.stg_splits(self.feeds.docs(R.SPLITS)))
 
     @cached_property
     def stg_ticker_history(self) -> DataFrame:
-        return self._given("stg_ticker_history") or S.stg_ticker_history(self.feeds.docs(R.TICKER_HISTORY))
+        return self._pick("stg_ticker_history", lambda: S.stg_ticker_history(self.feeds.docs(R.TICKER_HISTORY)))
 
     @cached_property
     def stg_monthly_reports(self) -> DataFrame:
-        return self._given("stg_monthly_reports") or S.stg_monthly_reports(
+        return self._pick("stg_monthly_reports", lambda: S.stg_monthly_reports(
             self.feeds.docs(R.FII_MONTHLY), self.feeds.docs(R.FIAGRO_MONTHLY)
-        )
+        ))
 
     @cached_property
     def stg_quarterly_reports(self) -> DataFrame:
-        return self._given("stg_quarterly_reports") or S.stg_quarterly_reports(self.feeds.docs(R.FII_QUARTERLY))
+        return self._pick("stg_quarterly_reports", lambda: S.stg_quarterly_reports(self.feeds.docs(R.FII_QUARTERLY)))
 
     # silver
     @cached_property
     def current_funds(self) -> DataFrame:
-        return self._given("current_funds") or current_funds(self.stg_funds)
+        return self._pick("current_funds", lambda: current_funds(self.stg_funds))
 
     @cached_property
     def ticker_alias_map(self) -> DataFrame:
@@ -448,29 +452,29 @@ class Models:
     # gold
     @cached_property
     def dim_funds(self) -> DataFrame:
-        return self._given("dim_funds") or dim_funds(self.current_funds)
+        return self._pick("dim_funds", lambda: dim_funds(self.current_funds))
 
     @cached_property
     def fct_daily_quotes(self) -> DataFrame:
-        return self._given("fct_daily_quotes") or fct_daily_quotes(self.stg_quotes)
+        return self._pick("fct_daily_quotes", lambda: fct_daily_quotes(self.stg_quotes))
 
     @cached_property
     def fct_distributions(self) -> DataFrame:
-        return self._given("fct_distributions") or fct_distributions(self.distribution_yields)
+        return self._pick("fct_distributions", lambda: fct_distributions(self.distribution_yields))
 
     @cached_property
     def fund_monthly_history(self) -> DataFrame:
-        return self._given("fund_monthly_history") or fund_monthly_history(self.monthly_metrics)
+        return self._pick("fund_monthly_history", lambda: fund_monthly_history(self.monthly_metrics))
 
     @cached_property
     def fund_quarterly_history(self) -> DataFrame:
-        return self._given("fund_quarterly_history") or fund_quarterly_history(self.quarterly_ffo)
+        return self._pick("fund_quarterly_history", lambda: fund_quarterly_history(self.quarterly_ffo))
 
     @cached_property
     def fund_indicators(self) -> DataFrame:
-        return self._given("fund_indicators") or fund_indicators(
+        return self._pick("fund_indicators", lambda: fund_indicators(
             self.dim_funds, self.fct_daily_quotes, self.fct_distributions, self.monthly_metrics
-        )
+        ))
 
     # reports built on the models
     @cached_property
@@ -508,3 +512,24 @@ GOLD_MODELS = (
     "fund_quarterly_history",
 )
 ALL_MODELS = BRONZE_MODELS + SILVER_MODELS + GOLD_MODELS
+
+# Published output columns of the seventeen models.
+MODEL_COLUMNS = {
+    "stg_funds": S.STG_FUNDS_COLUMNS,
+    "stg_quotes": S.STG_QUOTES_COLUMNS,
+    "stg_distributions": S.STG_DISTRIBUTIONS_COLUMNS,
+    "stg_splits": S.STG_SPLITS_COLUMNS,
+    "stg_ticker_history": S.STG_TICKER_HISTORY_COLUMNS,
+    "stg_monthly_reports": S.STG_MONTHLY_COLUMNS,
+    "stg_quarterly_reports": S.STG_QUARTERLY_COLUMNS,
+    "current_funds": CURRENT_FUNDS_COLUMNS,
+    "distribution_yields": DISTRIBUTION_YIELDS_COLUMNS,
+    "monthly_metrics": MONTHLY_METRICS_COLUMNS,
+    "quarterly_ffo": QUARTERLY_FFO_COLUMNS,
+    "dim_funds": DIM_FUNDS_COLUMNS,
+    "fct_daily_quotes": FCT_DAILY_QUOTES_COLUMNS,
+    "fct_distributions": FCT_DISTRIBUTIONS_COLUMNS,
+    "fund_indicators": FUND_INDICATORS_COLUMNS,
+    "fund_monthly_history": MONTHLY_HISTORY_COLUMNS,
+    "fund_quarterly_history": QUARTERLY_HISTORY_COLUMNS,
+}
