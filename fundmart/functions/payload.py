@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DECIMAL = "decimal(38,10)"
@@ -121,3 +121,15 @@ def flag_default_true(payload: Column, keys: Sequence[str]) -> Column:
 
 def flag_text_is_recognised(text: Column) -> Column:
     return F.lower(text).isin(*(TRUE_WORDS + FALSE_WORDS))
+
+
+def project_once(df: DataFrame, keep: Sequence[str], columns: Sequence[Column]) -> DataFrame:
+    """Select ``keep`` and ``columns``, evaluating each column exactly once per row.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    substituting their expressions, so a filter on a parsed field would parse
+    the payload again.  Producing the columns through a generator (``inline``
+    of a one-element array) keeps every later filter above them: the parse
+    and the field extraction run once per row.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))

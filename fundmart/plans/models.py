@@ -46,12 +46,9 @@ FUND_INDICATORS_COLUMNS = (
 MONTHLY_HISTORY_COLUMNS = ("monthly_history_key", *MONTHLY_METRICS_COLUMNS)
 QUARTERLY_HISTORY_COLUMNS = ("quarterly_history_key", *QUARTERLY_FFO_COLUMNS)
 
-# Newest report first; ties go to the greatest id as text, a missing id first.
-REPORT_VERSION_ORDER = [
-    F.col("updated_at").desc_nulls_last(),
-    F.col("created_at").desc_nulls_last(),
-    F.col("report_id").desc_nulls_first(),
-]
+def report_version_order() -> list:
+    """Newest report first; ties go to the greatest id as text, a missing id first."""
+    return [*newest_first("updated_at", "created_at"), F.col("report_id").desc_nulls_first()]
 
 
 # --- funds -----------------------------------------------------------------
@@ -203,7 +200,7 @@ def quarterly_distributions_per_share(yields: DataFrame) -> DataFrame:
 
 def monthly_dedup(stg_monthly: DataFrame) -> DataFrame:
     """One report per (cnpj, month_start); reports without cnpj form one group per month."""
-    return latest_record_dedup(stg_monthly, ["cnpj", "month_start"], REPORT_VERSION_ORDER)
+    return latest_record_dedup(stg_monthly, ["cnpj", "month_start"], report_version_order())
 
 
 def month_last_close(monthly_reports: DataFrame, aliases: DataFrame, month_last: DataFrame) -> DataFrame:
@@ -227,7 +224,7 @@ def latest_month_per_fund(metrics: DataFrame) -> DataFrame:
 
 
 def quarterly_dedup(stg_quarterly: DataFrame) -> DataFrame:
-    return latest_record_dedup(stg_quarterly, ["cnpj", "quarter_start"], REPORT_VERSION_ORDER)
+    return latest_record_dedup(stg_quarterly, ["cnpj", "quarter_start"], report_version_order())
 
 
 def quarter_net_worth_backfill(quarterly: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -47,9 +47,9 @@ QUOTE_VERSION_ORDER = ("updated_at", "created_at", "financial_volume", "trade_co
 
 
 def typed_fields(docs: DataFrame, fields: tuple[FS.Field, ...], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Project every declared field out of the ``doc`` column."""
+    """Project every declared field out of the ``doc`` column, each evaluated once per row."""
     doc = F.col("doc")
-    return docs.select(*keep, *[f.column(doc).alias(f.name) for f in fields])
+    return P.project_once(docs, keep, [f.column(doc).alias(f.name) for f in fields])
 
 
 def report_status_ok(doc: Column) -> Column:

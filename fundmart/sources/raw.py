@@ -14,6 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmart.functions.payload import project_once
+
 RAW_SCHEMA = "payload string, loaded_at timestamp_ntz"
 
 FUNDS = "raw_funds"
@@ -64,8 +66,12 @@ def payload_issue(payload: Column, doc: Column) -> Column:
 
 
 def parse_payloads(raw: DataFrame) -> DataFrame:
-    """Add the parsed document ``doc`` and the ``payload_issue`` of each raw row."""
-    with_doc = raw.withColumn("doc", F.try_parse_json("payload"))
+    """Add the parsed document ``doc`` and the ``payload_issue`` of each raw row.
+
+    The payload is parsed once per row, however many later filters and
+    fields read the document.
+    """
+    with_doc = project_once(raw, raw.columns, [F.try_parse_json("payload").alias("doc")])
     return with_doc.withColumn("payload_issue", payload_issue(F.col("payload"), F.col("doc")))
 
 
