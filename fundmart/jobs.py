@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.operators.graph import identity_clusters
-from fundmart.plans import build, diagnostics
+from fundmart.plans import build, diagnostics, incremental
 from fundmart.plans.models import Models
 from fundmart.quality import checks as C
 from fundmart.quality.suite import kind_report, run_suite, suite_report
 from fundmart.sources.publish import publish_view
 from fundmart.sources.raw import Feeds
+from fundmart.streaming import keyed
 
 
 def _models(spark: SparkSession, raw_dir: str) -> Models:
-    return Models(Feeds(spark, raw_dir))
+    return Models(Feeds(spark, raw_dir), materialize=True)
 
 
 def _bronze(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -260,7 +261,7 @@ def _suite(spark: SparkSession, raw_dir: str, kinds: tuple[str, ...] | None = No
     rules = C.load_rules(feeds.quality_rules())
     if kinds is not None:
         rules = [r for r in rules if r.check_kind in kinds]
-    return run_suite(Models(feeds), rules)
+    return run_suite(Models(feeds, materialize=True), rules)
 
 
 def _kind(spark: SparkSession, raw_dir: str, kind: str) -> DataFrame:
@@ -351,3 +352,57 @@ def flagship_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def layer_view_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Register the eleven bronze and silver views; one row per view."""
     return build.layer_view_publish(spark, raw_dir)
+
+
+# --- incremental -----------------------------------------------------------
+
+def daily_quotes_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge newly loaded bars into the published fct_daily_quotes, batch by batch of load time."""
+    return incremental.daily_quotes_upsert(spark, raw_dir)
+
+
+def distributions_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge newly loaded rows into the published fct_distributions, batch by batch of load time."""
+    return incremental.distributions_upsert(spark, raw_dir)
+
+
+def monthly_history_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge newly loaded rows into the published fund_monthly_history, batch by batch of load time."""
+    return incremental.monthly_history_upsert(spark, raw_dir)
+
+
+def dim_funds_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge newly loaded fund records into the published dim_funds, batch by batch of load time."""
+    return incremental.dim_funds_upsert(spark, raw_dir)
+
+
+def quarterly_history_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge newly loaded rows into the published fund_quarterly_history, batch by batch of load time."""
+    return incremental.quarterly_history_upsert(spark, raw_dir)
+
+
+# --- streaming -------------------------------------------------------------
+
+def stream_stg_quotes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Clean daily bars kept current while quotes stream in."""
+    return keyed.stream_stg_quotes(spark, raw_dir)
+
+
+def stream_latest_close(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest bar of every ticker kept current while quotes stream in."""
+    return keyed.stream_latest_close(spark, raw_dir)
+
+
+def stream_distribution_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Newest version of each distribution key kept current while documents stream in."""
+    return keyed.stream_distribution_dedup(spark, raw_dir)
+
+
+def stream_current_funds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each fund's current record kept current while fund records stream in."""
+    return keyed.stream_current_funds(spark, raw_dir)
+
+
+def stream_bar_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily-bar check failure counts kept current while quotes stream in."""
+    return keyed.stream_bar_checks(spark, raw_dir)

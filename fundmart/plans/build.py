@@ -65,6 +65,11 @@ class BuildResult:
     staged: dict
 
 
+def _shared(models: Models) -> dict[str, DataFrame]:
+    """Staging models of ``models`` to hand to later model sets, built (and materialised) once."""
+    return {name: models.model(name) for name in BRONZE_MODELS + ("current_funds",)}
+
+
 def build_gold(feeds: Feeds, store: TableStore, commit: bool = True) -> BuildResult:
     """Write the six gold tables in dependency order, each read back before use downstream.
 
@@ -74,15 +79,16 @@ def build_gold(feeds: Feeds, store: TableStore, commit: bool = True) -> BuildRes
     spark = feeds.spark
     published: dict[str, DataFrame] = {}
     staged = {}
+    base = Models(feeds, materialize=True)
     for name in GOLD_ORDER:
-        models = Models(feeds, upstream=published)
+        models = Models(feeds, upstream={**_shared(base), **published})
         df = models.model(name)
         version = store.stage(df, name)
         if commit:
             store.commit(version)
         staged[name] = version
         published[name] = spark.read.parquet(version.path)
-    return BuildResult(Models(feeds, upstream=published), published, staged)
+    return BuildResult(Models(feeds, upstream={**_shared(base), **published}), published, staged)
 
 
 def model_row_counts(models: Models, names) -> dict[str, int]:

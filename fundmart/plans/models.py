@@ -18,6 +18,7 @@ from fundmart.operators import asof, periods
 from fundmart.operators.aliases import known_code_flag, priority_alias_union
 from fundmart.operators.dedup import latest_by, latest_record_dedup, newest_first
 from fundmart.plans import staging as S
+from fundmart.session import checkpoint_dir
 from fundmart.sources import raw as R
 
 CURRENT_FUNDS_COLUMNS = S.STG_FUNDS_COLUMNS
@@ -304,18 +305,39 @@ class Models:
 
     ``upstream`` maps a model name to a DataFrame that replaces its
     computation, for instance a gold table read back after publishing.
+
+    With ``materialize=True`` the models that several others read (the
+    staging models and the shared silver ones) are written once to the
+    session's checkpoint folder on first use.  Downstream plans then scan that
+    columnar copy instead of parsing the JSON feeds again, and lineage is cut
+    there, so a lost executor recomputes from the checkpoint.
     """
 
-    def __init__(self, feeds: R.Feeds, upstream: dict[str, DataFrame] | None = None):
+    SHARED = frozenset(
+        {
+            "stg_funds", "stg_quotes", "stg_distributions", "stg_splits", "stg_ticker_history",
+            "stg_monthly_reports", "stg_quarterly_reports", "quote_rows", "current_funds",
+            "distribution_yields", "monthly_metrics",
+        }
+    )
+
+    def __init__(self, feeds: R.Feeds, upstream: dict[str, DataFrame] | None = None, materialize: bool = False):
         self.feeds = feeds
         self.upstream = dict(upstream or {})
+        self.materialize = materialize
 
     def _given(self, name: str) -> DataFrame | None:
         return self.upstream.get(name)
 
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self.materialize and name in self.SHARED:
+            checkpoint_dir(df.sparkSession)
+            return df.checkpoint(eager=True)
+        return df
+
     def _pick(self, name: str, build) -> DataFrame:
         given = self._given(name)
-        return given if given is not None else build()
+        return given if given is not None else self._keep(name, build())
 
     # bronze
     @cached_property
@@ -325,7 +347,7 @@ class Models:
     @cached_property
     def quote_rows(self) -> DataFrame:
         """Deduplicated bars that still carry their raw high and low."""
-        return S.dedup_quote_versions(S.quote_versions(self.feeds.docs(R.QUOTES)))
+        return self._keep("quote_rows", S.dedup_quote_versions(S.quote_versions(self.feeds.docs(R.QUOTES))))
 
     @cached_property
     def stg_quotes(self) -> DataFrame:
@@ -404,7 +426,10 @@ class Models:
         fct = self._given("fct_distributions")
         if fct is not None:
             return fct.withColumnRenamed("original_ticker", "ticker").select(*DISTRIBUTION_YIELDS_COLUMNS)
-        return distribution_yields(self.matched_distributions, self.base_date_split_factor, self.base_date_close_asof)
+        return self._keep(
+            "distribution_yields",
+            distribution_yields(self.matched_distributions, self.base_date_split_factor, self.base_date_close_asof),
+        )
 
     @cached_property
     def monthly_reports(self) -> DataFrame:
@@ -422,7 +447,7 @@ class Models:
         hist = self._given("fund_monthly_history")
         if hist is not None:
             return hist.select(*MONTHLY_METRICS_COLUMNS)
-        return monthly_metrics(self.monthly_reports, self.month_last_close)
+        return self._keep("monthly_metrics", monthly_metrics(self.monthly_reports, self.month_last_close))
 
     @cached_property
     def quarterly_reports(self) -> DataFrame:

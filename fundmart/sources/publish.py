@@ -76,6 +76,28 @@ class TableStore:
         r = rows[0]
         return Version(r["table_name"], r["version"], r["path"], r["watermark"])
 
+    def at(self, name: str, watermark: dt.datetime | None) -> Version | None:
+        """The newest committed version of ``name`` whose watermark is at most ``watermark``.
+
+        Incremental jobs use it after a restart to take each state table as
+        it was when the output table was last committed.
+        """
+        if watermark is None:
+            return None
+        log = self._log()
+        if log is None:
+            return None
+        rows = (
+            log.where((F.col("table_name") == name) & (F.col("watermark") <= F.lit(watermark)))
+            .orderBy(F.col("version").desc())
+            .limit(1)
+            .collect()
+        )
+        if not rows:
+            return None
+        r = rows[0]
+        return Version(r["table_name"], r["version"], r["path"], r["watermark"])
+
     def read(self, name: str) -> DataFrame:
         v = self.current(name)
         if v is None:
