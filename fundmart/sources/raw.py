@@ -36,6 +36,21 @@ ISSUE_MALFORMED = "malformed"
 ISSUE_NOT_OBJECT = "not_object"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer splits than cores.
+
+    Parsing JSON costs far more than moving its text, so a feed stored as a
+    single large row group would otherwise be parsed by one task.  A feed
+    made of many files already has enough splits and is left alone (no
+    shuffle is added at scale).  Spark sorts rows before a round-robin
+    repartition, so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a table stored as ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
@@ -96,7 +111,7 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        return read_raw(self.spark, self.root, name)
+        return spread_small_input(read_raw(self.spark, self.root, name))
 
     def docs(self, name: str) -> DataFrame:
         return usable_docs(self.raw(name))
