@@ -20,11 +20,15 @@ from fundmart.sources.raw import Feeds
 from fundmart.streaming import keyed
 
 
+def _order(row):
+    return tuple((v is not None, v) for v in row)
+
+
 def same_rows(a, b):
     cols = sorted(a.columns)
     assert sorted(b.columns) == cols
-    left = sorted(tuple(r) for r in a.select(*cols).collect())
-    right = sorted(tuple(r) for r in b.select(*cols).collect())
+    left = sorted((tuple(r) for r in a.select(*cols).collect()), key=_order)
+    right = sorted((tuple(r) for r in b.select(*cols).collect()), key=_order)
     assert len(left) == len(right)
     for x, y in zip(left, right):
         for u, v in zip(x, y):
