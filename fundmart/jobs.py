@@ -406,3 +406,8 @@ def stream_current_funds(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_bar_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily-bar check failure counts kept current while quotes stream in."""
     return keyed.stream_bar_checks(spark, raw_dir)
+
+
+def stream_fund_indicators(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-fund indicators kept current while every feed streams in."""
+    return keyed.stream_fund_indicators(spark, raw_dir)

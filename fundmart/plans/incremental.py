@@ -108,29 +108,52 @@ def run_incremental(
     current = store.current(output)
     watermark = current.watermark if current is not None else None
     tables = tuple(dict.fromkeys(t for s in states for t in STATES[s].feeds))
-    bases: dict[str, DataFrame | None] = {}
-    for s in states:
-        v = store.at(state_table(output, s), watermark)
-        bases[s] = spark.read.parquet(v.path) if v is not None else None
+    bases = states_as_of(store, output, states, watermark)
 
     lo = watermark
     result = spark.read.parquet(current.path) if current is not None and watermark is not None else None
     for hi in batch_bounds(feeds, tables, watermark, batches):
-        batch = M.Models(window_feeds(feeds, lo, hi))
-        merged: dict[str, DataFrame] = {}
-        for s in states:
-            spec = STATES[s]
-            new = spec.new_rows(batch)
-            base = bases[s] if bases[s] is not None else new.limit(0)
-            merged[s] = store.replace(spec.combine(base, new), state_table(output, s), watermark=hi)
-        bases.update(merged)
-        result = store.replace(derive(M.Models(feeds, upstream=merged)), output, watermark=hi)
+        result = apply_batch(store, output, states, derive, M.Models(window_feeds(feeds, lo, hi)), bases, hi)
         lo = hi
     if result is None:
         result = store.read(output)
     return result
 
 
+def apply_batch(
+    store: TableStore,
+    output: str,
+    states: tuple[str, ...],
+    derive: Callable[[M.Models], DataFrame],
+    batch: M.Models,
+    bases: dict[str, DataFrame | None],
+    watermark: dt.datetime,
+) -> DataFrame:
+    """Fold one batch into the state tables, derive the output, commit all at ``watermark``.
+
+    ``bases`` holds each state as of the previous batch (None before the
+    first) and is updated in place.
+    """
+    merged: dict[str, DataFrame] = {}
+    for s in states:
+        spec = STATES[s]
+        new = spec.new_rows(batch)
+        base = bases.get(s)
+        base = base if base is not None else new.limit(0)
+        merged[s] = store.replace(spec.combine(base, new), state_table(output, s), watermark=watermark)
+    bases.update(merged)
+    return store.replace(derive(M.Models(batch.feeds, upstream=merged)), output, watermark=watermark)
+
+
+def states_as_of(store: TableStore, output: str, states: tuple[str, ...], watermark: dt.datetime | None) -> dict[str, DataFrame | None]:
+    """Each state table as committed with the output at ``watermark`` (None if there is none)."""
+    out: dict[str, DataFrame | None] = {}
+    for s in states:
+        v = store.at(state_table(output, s), watermark)
+        out[s] = store.spark.read.parquet(v.path) if v is not None else None
+    return out
+
+
 def daily_quotes_upsert(spark: SparkSession, raw_dir: str, batches: int = 4) -> DataFrame:
     """Keep the published ``fct_daily_quotes`` current by merging newly loaded bars by rank."""
     return run_incremental(spark, raw_dir, "fct_daily_quotes", ("stg_quotes",), lambda m: m.fct_daily_quotes, batches)

@@ -17,6 +17,7 @@ stream's checkpoint lives under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 from collections.abc import Sequence
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.functions import normalize as N
+from fundmart.plans import incremental
 from fundmart.plans import models as M
 from fundmart.plans import staging as S
 from fundmart.plans.build import store_for
@@ -213,3 +215,60 @@ def stream_bar_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return store.read("stream_bar_checks")
+
+
+# Micro-batch numbers are recorded in the commit log's watermark column as
+# seconds after this instant, so a replayed batch finds the states it started from.
+_BATCH_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _batch_mark(batch_id: int) -> dt.datetime:
+    return _BATCH_EPOCH + dt.timedelta(seconds=batch_id)
+
+
+INDICATOR_STATES = (
+    "current_funds", "stg_ticker_history", "stg_quotes", "stg_distributions", "stg_splits", "stg_monthly_reports",
+)
+
+
+def stream_fund_indicators(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-fund indicators kept current while quotes, distributions, reports and fund records stream in.
+
+    All feeds arrive through one stream.  Each micro-batch is folded into the
+    same state tables the incremental jobs keep (current funds, best bars,
+    staged distributions, splits, former tickers and monthly reports) and the
+    indicators are derived again from those states, so a newer latest quote
+    moves the twelve-month window and distributions leave it as well as enter
+    it.  States and output are committed under the micro-batch number; a
+    replayed batch starts again from the states of the batch before it.
+    """
+    store = store_for(spark, raw_dir)
+    job = "stream_fund_indicators"
+    feeds = [R.FUNDS, R.TICKER_HISTORY, R.QUOTES, R.DISTRIBUTIONS, R.SPLITS, R.FII_MONTHLY, R.FIAGRO_MONTHLY]
+    arrivals = None
+    for name in feeds:
+        s = raw_stream(spark, raw_dir, name).withColumn("table_name", F.lit(name))
+        arrivals = s if arrivals is None else arrivals.unionByName(s)
+
+    def fold(batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.persist()
+        try:
+            overrides = {
+                name: batch_df.where(F.col("table_name") == name).drop("table_name") for name in R.RAW_FEEDS
+            }
+            batch = M.Models(R.Feeds(spark, raw_dir, overrides=overrides))
+            bases = incremental.states_as_of(store, job, INDICATOR_STATES, _batch_mark(batch_id - 1))
+            incremental.apply_batch(
+                store, job, INDICATOR_STATES, lambda m: m.fund_indicators, batch, bases, _batch_mark(batch_id)
+            )
+        finally:
+            batch_df.unpersist()
+
+    query = (
+        arrivals.writeStream.foreachBatch(fold)
+        .option("checkpointLocation", stream_checkpoint(spark, raw_dir, job))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return store.read(job)
