@@ -27,7 +27,7 @@ Kinds and what a violation is (a NULL predicate is never a violation):
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ class Rule:
     strict: bool | None = None
     pattern: str | None = None
     expected_length: int | None = None
-    accepted_values: tuple[str, ...] = field(default_factory=tuple)
+    accepted_values: tuple[str, ...] | None = None
 
     @staticmethod
     def from_row(row) -> Rule:
@@ -80,9 +80,33 @@ class Rule:
             strict=d.get("strict"),
             pattern=d.get("pattern"),
             expected_length=d.get("expected_length"),
-            accepted_values=tuple(d.get("accepted_values") or ()),
+            accepted_values=None if d.get("accepted_values") is None else tuple(d["accepted_values"]),
         )
 
+    def evaluable(self, columns: Iterable[str]) -> bool:
+        """Whether the rule carries what its kind needs and names columns the model has.
+
+        The rule table only promises an id, a model and a kind; a rule missing
+        its column, pattern, length, bounds list or key columns cannot be
+        evaluated and reports no violation.
+        """
+        cols = set(columns)
+        kind = self.check_kind
+        if kind in (NOT_NULL, NON_NEGATIVE, BETWEEN, UNIQUE, ACCEPTED_VALUES, REGEX, LENGTH):
+            if self.column_name is None or self.column_name not in cols:
+                return False
+        if kind == ACCEPTED_VALUES and self.accepted_values is None:
+            return False
+        if kind == REGEX and self.pattern is None:
+            return False
+        if kind == LENGTH and self.expected_length is None:
+            return False
+        if kind == UNIQUE_COMBINATION and (not self.columns or not set(self.columns) <= cols):
+            return False
+        if kind == COLUMN_PAIR and (len(self.columns) < 2 or not set(self.columns[:2]) <= cols):
+            return False
+        return kind in ROW_KINDS
+
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Bring the (small, fixed-size) rule table to the driver as :class:`Rule` objects."""
@@ -130,7 +154,7 @@ def violation_value(rule: Rule) -> tuple[Column, Column] | None:
     if kind == REGEX:
         return c.isNotNull() & ~c.cast("string").rlike(whole_match(rule.pattern)), c.cast("string")
     if kind == LENGTH:
-        return c.isNotNull() & (F.length(c.cast("string")) != F.lit(rule.expected_length)), c.cast("string")
+        return c.isNotNull() & (F.length(c.cast("string")) != F.lit(int(rule.expected_length))), c.cast("string")
     if kind == UNIQUE:
         return c.isNotNull(), c.cast("string")
     if kind == UNIQUE_COMBINATION:
@@ -145,7 +169,7 @@ def model_violations(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     row per distinct offending value; repeat rules give one row per value or
     combination held by more than one row.  Rules without violations are absent.
     """
-    rules = [r for r in rules if r.check_kind in ROW_KINDS]
+    rules = [r for r in rules if r.evaluable(df.columns)]
     if not rules:
         return df.sparkSession.createDataFrame([], VIOLATION_SCHEMA)
     hits = []
@@ -168,7 +192,13 @@ def suite_violations(models: Callable[[str], DataFrame], rules: Iterable[Rule])
     for r in rules:
         if r.check_kind in ROW_KINDS:
             by_model.setdefault(r.model, []).append(r)
-    parts = [model_violations(models(name), rs) for name, rs in by_model.items()]
+    parts = []
+    for name, rs in by_model.items():
+        df = models(name)
+        if df is not None:
+            parts.append(model_violations(df, rs))
+    if not parts:
+        return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -218,6 +248,9 @@ def check_column_names(catalog: DataFrame, words: Iterable[str]) -> DataFrame:
     The word list is short and fixed, so it is applied as an array literal on
     each catalog row rather than joined.
     """
+    words = list(words)
+    if not words:
+        return catalog.select("model", "column_name", F.lit(None).cast("string").alias("word")).limit(0)
     name = F.lower(F.col("column_name"))
     hits = F.filter(
         F.array(*[F.lit(w) for w in words]),

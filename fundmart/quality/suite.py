@@ -35,20 +35,18 @@ def run_suite(models: Models, rules: Iterable[C.Rule]) -> SuiteResult:
     spark = models.feeds.spark
     rules_df = C.rules_frame(spark, rules)
     row_rules = [r for r in rules if r.check_kind in C.ROW_KINDS]
-    violations = (
-        C.suite_violations(models.model, row_rules)
-        if row_rules
-        else spark.createDataFrame([], C.VIOLATION_SCHEMA)
-    )
+    violations = C.suite_violations(lambda name: models.model(name) if name in MODEL_COLUMNS else None, row_rules)
+    if violations is None:
+        violations = spark.createDataFrame([], C.VIOLATION_SCHEMA)
     backfill = None
-    if any(r.check_kind == C.BACKFILL_COMPLETE for r in rules):
+    if any(r.check_kind == C.BACKFILL_COMPLETE and r.model in MODEL_COLUMNS for r in rules):
         backfill = C.check_backfill_complete(models.fund_quarterly_history, models.monthly_metrics)
     names = None
     name_rules = [r for r in rules if r.check_kind == C.COLUMN_NAMES]
     if name_rules:
         words: list[str] = []
         for r in name_rules:
-            words.extend(w for w in r.accepted_values if w not in words)
+            words.extend(w for w in (r.accepted_values or ()) if w not in words)
         names = C.check_column_names(C.column_catalog(spark, MODEL_COLUMNS), words)
     return SuiteResult(rules, rules_df, violations, backfill, names)
 

@@ -167,11 +167,13 @@ def bar_check_counts(held: DataFrame, rules: Sequence[C.Rule]) -> DataFrame:
     """(rule_id, check_kind, column_name, failures, status) of the bar rules over the held bars.
 
     Held bars are unique per (ticker, date) by construction, so the
-    unique-combination rule on that key has no failure.
+    unique-combination rule on that key has no failure; a rule that cannot be
+    evaluated reports none either.
     """
     aggs = []
     for r in rules:
-        if r.check_kind == C.UNIQUE_COMBINATION and set(r.columns) == {"ticker", "date"}:
+        keyed_unique = r.check_kind == C.UNIQUE_COMBINATION and set(r.columns) == {"ticker", "date"}
+        if keyed_unique or not r.evaluable(held.columns) or r.check_kind in C.REPEAT_KINDS:
             aggs.append(F.lit(0).cast("bigint").alias(f"r{r.rule_id}"))
             continue
         cond, _ = C.violation_value(r)
