@@ -2,8 +2,8 @@
 
 Raw feeds send one JSON document per row, and the same field may arrive under
 several alternative keys (English or Portuguese, flat or nested).  Each builder
-here takes the parsed payload column (a ``VariantType`` produced by
-``try_parse_json``) and an ordered list of keys, and returns a plain Spark
+here takes the name of the parsed payload column (a ``VariantType`` produced
+by ``try_parse_json``) and an ordered list of keys, and returns a plain Spark
 ``Column``.  Everything stays inside the JVM: no row crosses into Python.
 
 Fallback rules, by field kind:
@@ -31,58 +31,98 @@ from pyspark.sql import functions as F
 DECIMAL = "decimal(38,10)"
 
 # Accepted date layouts, as regular expressions guarding a strict parse.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
 _US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _MON_DATE = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 
 # Words a flag may take; anything else means true.
 TRUE_WORDS = ("true", "1", "on", "yes")
 FALSE_WORDS = ("false", "0", "off", "no")
 
+# The builders below write Spark SQL text and turn it into one Column with
+# ``F.expr``: a field with a dozen alternative keys is then a single call into
+# the JVM rather than hundreds, which keeps planning fast.  ``doc`` is the
+# name of the parsed-payload column.
+
 
 def json_path(key: str) -> str:
-    """Turn ``a.b.c`` into a bracketed variant path ``$['a']['b']['c']``."""
-    return "$" + "".join(f"['{part}']" for part in key.split("."))
+    """Turn ``a.b.c`` into the variant path ``$.a.b.c``."""
+    return "$." + key
+
+
+def _sql_list(words: Sequence[str]) -> str:
+    return ", ".join(f"'{w}'" for w in words)
+
+
+def _text(doc: str, key: str) -> str:
+    return f"try_variant_get({doc}, '{json_path(key)}', 'string')"
+
+
+def _present(doc: str, key: str) -> str:
+    return f"(try_variant_get({doc}, '{json_path(key)}', 'variant') IS NOT NULL)"
+
+
+def _json_null(doc: str, key: str) -> str:
+    return f"coalesce(is_variant_null(try_variant_get({doc}, '{json_path(key)}', 'variant')), false)"
+
+
+def _first_text(doc: str, keys: Sequence[str]) -> str:
+    parts = [_text(doc, k) for k in keys]
+    return parts[0] if len(parts) == 1 else "coalesce(" + ", ".join(parts) + ")"
 
 
-def value_text(payload: Column, key: str) -> Column:
+def _decimal(text: str, dtype: str) -> str:
+    return f"try_cast(replace({text}, ',', '.') AS {dtype})"
+
+
+def _date(text: str) -> str:
+    return (
+        f"CASE WHEN {text} RLIKE '{_ISO_DATE}' THEN try_to_date(substring({text}, 1, 10), 'yyyy-MM-dd') "
+        f"WHEN {text} RLIKE '{_US_DATE}' THEN try_to_date({text}, 'MM/dd/yyyy') "
+        f"WHEN {text} RLIKE '{_MON_DATE}' THEN try_to_date({text}, 'dd-MMM-yyyy') END"
+    )
+
+
+def _timestamp(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE '{_TIMESTAMP}' THEN try_cast({text} AS timestamp_ntz) END"
+
+
+def value_text(doc: str, key: str) -> Column:
     """Text of one key; NULL when the key is missing or JSON null."""
-    return F.try_variant_get(payload, json_path(key), "string")
+    return F.expr(_text(doc, key))
 
 
-def is_present(payload: Column, key: str) -> Column:
+def is_present(doc: str, key: str) -> Column:
     """True when the key exists in the document, even with a JSON null value."""
-    return F.try_variant_get(payload, json_path(key), "variant").isNotNull()
+    return F.expr(_present(doc, key))
 
 
-def is_json_null(payload: Column, key: str) -> Column:
+def is_json_null(doc: str, key: str) -> Column:
     """True when the key exists and holds JSON null."""
-    return F.coalesce(F.is_variant_null(F.try_variant_get(payload, json_path(key), "variant")), F.lit(False))
+    return F.expr(_json_null(doc, key))
 
 
-def first_text(payload: Column, keys: Sequence[str]) -> Column:
+def first_text(doc: str, keys: Sequence[str]) -> Column:
     """First key whose value is not JSON null, as text."""
-    return F.coalesce(*[value_text(payload, k) for k in keys])
+    return F.expr(_first_text(doc, keys))
 
 
 def locale_decimal(text: Column, dtype: str = DECIMAL) -> Column:
     """Parse text as a decimal after turning every comma into a dot; NULL if it fails."""
-    return F.regexp_replace(text, ",", ".").try_cast(dtype)
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast(dtype)
 
 
-def first_present_number(payload: Column, keys: Sequence[str], dtype: str = DECIMAL) -> Column:
+def first_present_number(doc: str, keys: Sequence[str], dtype: str = DECIMAL) -> Column:
     """The first *present* key decides the number, even when it holds null or junk."""
-    expr = None
-    for k in keys:
-        parsed = locale_decimal(value_text(payload, k), dtype)
-        expr = F.when(is_present(payload, k), parsed) if expr is None else expr.when(is_present(payload, k), parsed)
-    return expr.otherwise(F.lit(None).cast(dtype))
+    branches = " ".join(f"WHEN {_present(doc, k)} THEN {_decimal(_text(doc, k), dtype)}" for k in keys)
+    return F.expr(f"CASE {branches} END")
 
 
-def first_parsed_number(payload: Column, keys: Sequence[str], dtype: str = DECIMAL) -> Column:
+def first_parsed_number(doc: str, keys: Sequence[str], dtype: str = DECIMAL) -> Column:
     """The first key whose value parses as a number (used by split factors)."""
-    return F.coalesce(*[locale_decimal(value_text(payload, k), dtype) for k in keys])
+    parts = [_decimal(_text(doc, k), dtype) for k in keys]
+    return F.expr("coalesce(" + ", ".join(parts) + ")")
 
 
 def parse_date_text(text: Column) -> Column:
@@ -94,9 +134,10 @@ def parse_date_text(text: Column) -> Column:
     )
 
 
-def first_date(payload: Column, keys: Sequence[str]) -> Column:
+def first_date(doc: str, keys: Sequence[str]) -> Column:
     """First key whose text parses as a date in an accepted layout."""
-    return F.coalesce(*[parse_date_text(value_text(payload, k)) for k in keys])
+    parts = [_date(_text(doc, k)) for k in keys]
+    return F.expr(parts[0] if len(parts) == 1 else "coalesce(" + ", ".join(parts) + ")")
 
 
 def parse_timestamp_text(text: Column) -> Column:
@@ -104,19 +145,15 @@ def parse_timestamp_text(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
-def first_timestamp(payload: Column, keys: Sequence[str]) -> Column:
+def first_timestamp(doc: str, keys: Sequence[str]) -> Column:
     """The first non-null key decides; an unparseable value gives NULL."""
-    return parse_timestamp_text(first_text(payload, keys))
-
-
-def flag_text_is_false(text: Column) -> Column:
-    return F.lower(text).isin(*FALSE_WORDS)
+    return F.expr(_timestamp(_first_text(doc, keys)))
 
 
-def flag_default_true(payload: Column, keys: Sequence[str]) -> Column:
+def flag_default_true(doc: str, keys: Sequence[str]) -> Column:
     """Parse a flag; missing or unrecognised values mean true."""
-    text = first_text(payload, keys)
-    return F.when(F.lower(text).isin(*FALSE_WORDS), F.lit(False)).otherwise(F.lit(True))
+    text = _first_text(doc, keys)
+    return F.expr(f"NOT coalesce(lower({text}) IN ({_sql_list(FALSE_WORDS)}), false)")
 
 
 def flag_text_is_recognised(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,23 +10,58 @@ def cumulative_split_factor(events: DataFrame, splits: DataFrame) -> DataFrame:
     """Product of the split factors dated on or after each (cnpj, base_date).
 
     ``events`` holds (cnpj, base_date) and is reduced to distinct pairs first,
-    so same-day events do not multiply factors.  Every split row counts, repeats
-    included.  Returns (cnpj, base_date, split_count, cumulative_split_factor),
-    the factor being 1 when no split applies or the product underflows to 0.
+    so same-day events do not multiply factors.  Every split row counts,
+    repeats included.  Returns (cnpj, base_date, split_count,
+    cumulative_split_factor), the factor being 1 when no split applies or the
+    product underflows to 0.
 
-    The range join meets, per event, only the splits of its own fund, which are
-    few; Spark broadcasts the split table when its measured size is under the
-    broadcast threshold and sort-merges on cnpj otherwise.
+    No event is paired with all later splits of its fund.  Splits are reduced
+    to one product per (cnpj, month); a running product over that table,
+    latest month first, gives every month the product of all later months.
+    An event then multiplies the splits of its own month dated on or after it
+    (an equi-join on (cnpj, month) that meets one month of splits) by the
+    running product of the first later month, found with a running ``last``.
+    Both window tables are bounded by the calendar, not by the data.
     """
-    keys = events.select("cnpj", "base_date").distinct()
-    s = splits.select(F.col("cnpj").alias("s_cnpj"), "split_date", F.col("split_factor").cast("double").alias("f"))
-    joined = keys.join(s, (keys.cnpj == s.s_cnpj) & (s.split_date >= keys.base_date), "left")
-    agg = joined.groupBy("cnpj", "base_date").agg(
-        F.count("f").alias("split_count"),
-        F.product("f").alias("p"),
+    keys = events.select("cnpj", "base_date").distinct().withColumn("month", F.trunc("base_date", "month"))
+    s = splits.select("cnpj", "split_date", F.trunc("split_date", "month").alias("month"), F.col("split_factor").cast("double").alias("f"))
+
+    # Splits of the event's own month, on or after its base date.
+    same = (
+        keys.join(s, ["cnpj", "month"])
+        .where(F.col("split_date") >= F.col("base_date"))
+        .groupBy("cnpj", "base_date")
+        .agg(F.product("f").alias("same_p"), F.count(F.lit(1)).alias("same_n"))
+    )
+
+    # Product and count of all splits from each split month onwards.
+    monthly = s.groupBy("cnpj", "month").agg(F.product("f").alias("p"), F.count(F.lit(1)).alias("n"))
+    onward = Window.partitionBy("cnpj").orderBy(F.col("month").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    suffix = monthly.select(
+        "cnpj", "month", F.lit(1).alias("kind"),
+        F.struct(F.product("p").over(onward).alias("p"), F.sum("n").over(onward).alias("n")).alias("tail"),
+    )
+    probes = keys.select("cnpj", "month").distinct().select(
+        "cnpj", "month", F.lit(0).alias("kind"), F.lit(None).cast("struct<p:double,n:bigint>").alias("tail")
     )
-    factor = F.when(F.col("split_count") == 0, F.lit(1.0)).otherwise(F.coalesce(F.nullif(F.col("p"), F.lit(0.0)), F.lit(1.0)))
-    return agg.select("cnpj", "base_date", "split_count", factor.alias("cumulative_split_factor"))
+    # For a probe month, the first later split month: ordered latest first,
+    # with probes placed before the split row of their own month so that a
+    # month never answers its own probes.
+    later = Window.partitionBy("cnpj").orderBy(F.col("month").desc(), F.col("kind").asc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    after = (
+        probes.unionByName(suffix)
+        .withColumn("next", F.last("tail", ignorenulls=True).over(later))
+        .where(F.col("kind") == 0)
+        .select("cnpj", "month", "next")
+    )
+
+    rows = keys.join(same, ["cnpj", "base_date"], "left").join(after, ["cnpj", "month"], "left")
+    count = (F.coalesce(F.col("same_n"), F.lit(0)) + F.coalesce(F.col("next.n"), F.lit(0))).cast("bigint")
+    product = F.coalesce(F.col("same_p"), F.lit(1.0)) * F.coalesce(F.col("next.p"), F.lit(1.0))
+    factor = F.when(count == 0, F.lit(1.0)).otherwise(F.coalesce(F.nullif(product, F.lit(0.0)), F.lit(1.0)))
+    return rows.select("cnpj", "base_date", count.alias("split_count"), factor.alias("cumulative_split_factor"))
 
 
 def period_sum(df: DataFrame, key: str, date_col: str, value_col: str, unit: str, out: str, count_out: str | None = None) -> DataFrame:

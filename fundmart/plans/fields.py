@@ -30,7 +30,8 @@ class Field:
     kind: str
     keys: tuple[str, ...]
 
-    def column(self, doc: Column) -> Column:
+    def column(self, doc: str) -> Column:
+        """The typed value of this field, read from the parsed-payload column named ``doc``."""
         if self.kind == TEXT:
             return P.first_text(doc, self.keys)
         if self.kind == CNPJ:

@@ -48,11 +48,10 @@ QUOTE_VERSION_ORDER = ("updated_at", "created_at", "financial_volume", "trade_co
 
 def typed_fields(docs: DataFrame, fields: tuple[FS.Field, ...], keep: tuple[str, ...] = ()) -> DataFrame:
     """Project every declared field out of the ``doc`` column, each evaluated once per row."""
-    doc = F.col("doc")
-    return P.project_once(docs, keep, [f.column(doc).alias(f.name) for f in fields])
+    return P.project_once(docs, keep, [f.column("doc").alias(f.name) for f in fields])
 
 
-def report_status_ok(doc: Column) -> Column:
+def report_status_ok(doc: str) -> Column:
     """Report documents count when their status is missing or 'A' and no extraction error is set."""
     status = P.value_text(doc, FS.REPORT_STATUS_KEY)
     error_set = P.is_present(doc, FS.EXTRACTION_ERROR_KEY) & ~P.is_json_null(doc, FS.EXTRACTION_ERROR_KEY)
@@ -116,7 +115,7 @@ def stg_distributions(docs: DataFrame) -> DataFrame:
     return versions.where(distribution_is_kept(versions)).select(*STG_DISTRIBUTIONS_COLUMNS)
 
 
-def split_factor(doc: Column) -> Column:
+def split_factor(doc: str) -> Column:
     """Reported factor (first key that parses), else new over old quantity."""
     reported = P.first_parsed_number(doc, FS.SPLIT_FACTOR_KEYS, "decimal(38,12)")
     new_q = P.locale_decimal(P.value_text(doc, FS.SPLIT_NEW_QUANTITY_KEY))
@@ -126,7 +125,7 @@ def split_factor(doc: Column) -> Column:
 
 def split_versions(docs: DataFrame) -> DataFrame:
     typed = typed_fields(docs, FS.SPLIT_FIELDS, keep=("doc",))
-    return typed.withColumn("split_factor", split_factor(F.col("doc"))).drop("doc")
+    return typed.withColumn("split_factor", split_factor("doc")).drop("doc")
 
 
 def stg_splits(docs: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def monthly_versions(fii_docs: DataFrame, fiagro_docs: DataFrame) -> DataFrame:
     derived_bv = N.exact_quotient(F.col("net_worth"), F.col("share_count"))
     return typed.select(
         "*",
-        report_status_ok(F.col("doc")).alias("status_ok"),
+        report_status_ok("doc").alias("status_ok"),
         N.month_start(F.col("reference_date")).alias("month_start"),
         F.coalesce(F.col("reported_book_value").cast("decimal(38,12)"), derived_bv).alias("book_value_per_share"),
     ).drop("doc")
@@ -166,7 +165,7 @@ def stg_monthly_reports(fii_docs: DataFrame, fiagro_docs: DataFrame) -> DataFram
     return kept.select(*STG_MONTHLY_COLUMNS)
 
 
-def derived_ffo(doc: Column) -> Column:
+def derived_ffo(doc: str) -> Column:
     """Quarter result minus the eight non-recurring items (a missing item counts 0)."""
     wide = "decimal(28,10)"
     result = P.first_present_number(doc, [FS.statement_item_key(FS.QUARTER_RESULT_ITEM)])
@@ -179,7 +178,7 @@ def derived_ffo(doc: Column) -> Column:
 
 def quarterly_versions(docs: DataFrame) -> DataFrame:
     typed = typed_fields(docs, FS.QUARTERLY_FIELDS, keep=("doc",))
-    doc = F.col("doc")
+    doc = "doc"
     result = P.first_present_number(doc, [FS.statement_item_key(FS.QUARTER_RESULT_ITEM)])
     return typed.select(
         "*",

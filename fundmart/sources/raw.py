@@ -37,16 +37,16 @@ ISSUE_NOT_OBJECT = "not_object"
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer splits than cores.
+    """Spread a scan over the cluster when it comes from fewer files than cores.
 
-    Parsing JSON costs far more than moving its text, so a feed stored as a
-    single large row group would otherwise be parsed by one task.  A feed
-    made of many files already has enough splits and is left alone (no
+    Parsing JSON costs far more than moving its text, so a feed stored as one
+    or two large files would otherwise be parsed by a task per row group.  A
+    feed made of many files already has enough splits and is left alone (no
     shuffle is added at scale).  Spark sorts rows before a round-robin
     repartition, so a retried task sees the same rows.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
