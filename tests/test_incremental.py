@@ -77,12 +77,12 @@ def test_distribution_and_history_upserts_match_rebuild_and_resume(spark, odd, b
 
 @pytest.fixture(scope="module")
 def arrivals(spark, odd, tmp_path_factory):
-    """The odd zone with its quote and fund feeds split into arrival files, oldest first."""
+    """The odd zone with every feed split into arrival files, oldest first."""
     root = tmp_path_factory.mktemp("arrivals")
-    for name in (R.QUOTES, R.FUNDS):
+    for name in R.RAW_FEEDS:
         df = R.read_raw(spark, odd, name)
         stamps = sorted(r[0] for r in df.select("loaded_at").distinct().collect())
-        cuts = [stamps[len(stamps) * k // 3] for k in (1, 2)]
+        cuts = sorted({stamps[len(stamps) * k // 3] for k in (1, 2)}) if len(stamps) >= 3 else []
         edges = [None, *cuts, None]
         for lo, hi in zip(edges, edges[1:]):
             part = df
@@ -107,3 +107,7 @@ def test_stream_restart_keeps_rows(spark, arrivals, batch):
     second = keyed.stream_stg_quotes(spark, arrivals)
     same_rows(first, second)
     same_rows(second, batch.stg_quotes)
+
+
+def test_streamed_indicators_match_batch(spark, arrivals, batch):
+    same_rows(keyed.stream_fund_indicators(spark, arrivals), batch.fund_indicators)
