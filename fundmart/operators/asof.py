@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmart.operators.dedup import latest_record_dedup
+from fundmart.operators.dedup import latest_by, latest_record_dedup
 
 
 def month_last_quotes(quotes: DataFrame) -> DataFrame:
@@ -29,12 +29,10 @@ def month_last_quotes(quotes: DataFrame) -> DataFrame:
 
     ``quotes`` must hold at most one row per (ticker, date), as ``stg_quotes`` does.
     """
-    priced = quotes.where(F.col("close_price").isNotNull())
-    bucketed = priced.select("ticker", F.trunc("date", "month").alias("month"), "date", "close_price")
-    last = bucketed.groupBy("ticker", "month").agg(
-        F.max_by(F.struct("date", "close_price"), "date").alias("q")
+    priced = quotes.where(F.col("close_price").isNotNull()).select(
+        "ticker", F.trunc("date", "month").alias("month"), F.col("date").alias("quote_date"), "close_price"
     )
-    return last.select("ticker", "month", F.col("q.date").alias("quote_date"), F.col("q.close_price").alias("close_price"))
+    return latest_by(priced, ["ticker", "month"], "quote_date", ["close_price"])
 
 
 def asof_close(probes: DataFrame, quotes: DataFrame, month_last: DataFrame | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ final one after it, so a key re-published millions of times is cut down to at
 most one row per map task before any data moves; a hot key never gathers its
 raw versions in a single task.
 
-``latest_by`` is the aggregate form for "the row with the greatest X per key",
-which also combines map-side.
+``latest_by`` is the aggregate form for "the row with the greatest X per key"
+when X is unique within the key; its aggregate combines map-side.
 """
 
 from __future__ import annotations
@@ -37,14 +37,16 @@ def latest_record_dedup(df: DataFrame, keys: Sequence[str | Column], order: Sequ
 def latest_by(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str]) -> DataFrame:
     """For each key, the values of the row with the greatest ``order_col``.
 
-    Implemented as one aggregation of ``max_by``, which Spark combines on the
-    map side, so a key holding a large share of the rows is reduced before the
-    shuffle.  ``order_col`` must be unique within a key for the choice to be
-    deterministic.
+    ``order_col`` must be unique within a key (a date per ticker, a month per
+    fund).  The greatest value per key is a hash aggregate that combines
+    map-side, so a key holding a large share of the rows is reduced before the
+    shuffle; the row itself is then fetched with an equi-join on (keys,
+    order_col).  The per-key table is small, and adaptive execution
+    broadcasts it when its measured size allows, so the large side is read
+    once and never sorted.
     """
-    picked = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).alias("__picked")
-    out = df.groupBy(*keys).agg(F.max(order_col).alias(order_col), picked)
-    return out.select(*keys, order_col, *[F.col(f"__picked.{c}").alias(c) for c in value_cols])
+    last = df.groupBy(*keys).agg(F.max(order_col).alias(order_col))
+    return df.select(*keys, order_col, *value_cols).join(last, [*keys, order_col])
 
 
 def newest_first(*cols: str) -> list[Column]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundmart.operators.dedup import latest_by
+
 
 def cumulative_split_factor(events: DataFrame, splits: DataFrame) -> DataFrame:
     """Product of the split factors dated on or after each (cnpj, base_date).
@@ -76,15 +78,14 @@ def period_sum(df: DataFrame, key: str, date_col: str, value_col: str, unit: str
 def period_backfill(fine: DataFrame, key: str, fine_date: str, value_col: str, unit: str) -> DataFrame:
     """Latest non-null ``value_col`` of each (key, period) among the finer rows.
 
-    Returns (key, ``<unit>_start``, ``fine_date``, ``value_col``) -- the last
+    ``fine_date`` must be unique per key, as a month is per fund.  Returns (key, ``<unit>_start``, ``fine_date``, ``value_col``) -- the last
     finer period inside each coarse one that carries a value.
     """
     period = f"{unit}_start"
-    usable = fine.where(F.col(key).isNotNull() & F.col(value_col).isNotNull())
-    agg = usable.groupBy(key, F.trunc(fine_date, unit).alias(period)).agg(
-        F.max_by(F.struct(fine_date, value_col), fine_date).alias("v")
+    usable = fine.where(F.col(key).isNotNull() & F.col(value_col).isNotNull()).select(
+        key, F.trunc(fine_date, unit).alias(period), fine_date, value_col
     )
-    return agg.select(key, period, F.col(f"v.{fine_date}").alias(fine_date), F.col(f"v.{value_col}").alias(value_col))
+    return latest_by(usable, [key, period], fine_date, [value_col]).select(key, period, fine_date, value_col)
 
 
 def trailing_window_sum(events: DataFrame, anchors: DataFrame, key: str, event_key: str, date_col: str, anchor_col: str, value_col: str, months: int = 12) -> DataFrame:
