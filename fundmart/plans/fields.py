@@ -2,7 +2,7 @@
 
 Each feed lists, per typed output column, the payload keys that may carry it,
 in the order in which they are tried.  Nested keys are written ``a.b.c``.
-These key lists are the contract with the data sources; the parsing rules
+These key lists are what the data sources may send; the parsing rules
 that apply to each kind are in :mod:`fundmart.functions.payload`.
 """
 
