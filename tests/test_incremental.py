@@ -2,7 +2,7 @@
 
 Upserts run over the odd landing zone in different batch sizes, and again
 after they finished (a restart that must find nothing to do).  Streams read
-the quote and fund feeds split into several arrival files, oldest first.
+every feed split into several arrival files, oldest first.
 """
 
 from __future__ import annotations
