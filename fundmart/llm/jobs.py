@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmart.llm.bpe import token_digests
 from fundmart.llm.decontamination import mark_contamination
 from fundmart.llm.line_dedup import drop_repeated_lines
 from fundmart.llm.quality_rules import score_quality
@@ -39,3 +40,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = shard_by_bytes(_read(spark, folder, "documents"))
     none = F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", none)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, with digests of the ids and of the text they decode to."""
+    encoded = token_digests(_read(spark, folder, "documents").select("doc_id", "text"))
+    digests = F.col("encoded.ids").alias("ids_sha256"), F.col("encoded.decoded").alias("decoded_sha256")
+    return encoded.select("doc_id", "encoded.n_tokens", *digests)
