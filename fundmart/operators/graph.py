@@ -1,6 +1,6 @@
-"""Connected components of the fund-ticker identity graph.
+"""Connected components, and those of the fund-ticker identity graph.
 
-Nodes are cnpj values and ticker values; an edge joins a cnpj and a ticker
+In that graph nodes are cnpj values and ticker values; an edge joins a cnpj and a ticker
 that appear together on a record.  Components are found on the cnpj side:
 each ticker links all its cnpjs to the smallest of them (a star, never all
 pairs), and min-label propagation with pointer jumping runs over those
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fundmart.session import checkpoint_dir
 
 
-def _min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def min_label_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, label) with label the smallest node of its component.
 
     ``edges`` holds undirected (src, dst) pairs and ``nodes`` every node.
@@ -27,7 +27,7 @@ def _min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int =
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Each node takes the smallest label among itself and its neighbours.
         offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
         spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -41,7 +41,6 @@ def _min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int =
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def identity_clusters(links: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def identity_clusters(links: DataFrame) -> DataFrame:
     hub = pairs.groupBy("ticker").agg(F.min("cnpj").alias("hub"))
     star = pairs.join(hub, "ticker").select(F.col("cnpj").alias("src"), F.col("hub").alias("dst")).where(F.col("src") != F.col("dst"))
     cnpjs = pairs.select(F.col("cnpj").alias("node")).distinct()
-    labels = _min_label_components(star, cnpjs)
+    labels = min_label_components(star, cnpjs)
 
     fund_nodes = labels.select(F.col("node"), F.lit("cnpj").alias("node_kind"), F.col("label").alias("cluster_id"))
     ticker_nodes = (
