@@ -29,7 +29,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import ArrowUDFType
 
 from fundmart.llm.common import column
 
@@ -243,7 +242,7 @@ def _with_vocabulary(apply: Callable[[WordBpe, pa.Array], pa.Array], kind: str,
         for values in columns:
             yield apply(bpe, values)
 
-    return F.arrow_udf(run, kind, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(run, kind).asNondeterministic()
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", output: str = "tokens", vocabulary: str | None = None) -> DataFrame:

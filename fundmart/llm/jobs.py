@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fundmart.llm.bpe import token_digests
 from fundmart.llm.decontamination import mark_contamination
 from fundmart.llm.line_dedup import drop_repeated_lines
+from fundmart.llm.near_dedup import near_duplicate_groups
 from fundmart.llm.quality_rules import score_quality
 from fundmart.llm.sharding import shard_by_bytes
+from fundmart.llm.toxicity import score, train
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,3 +49,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     encoded = token_digests(_read(spark, folder, "documents").select("doc_id", "text"))
     digests = F.col("encoded.ids").alias("ids_sha256"), F.col("encoded.decoded").alias("decoded_sha256")
     return encoded.select("doc_id", "encoded.n_tokens", *digests)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt without the labels of the quarter that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    model = train(documents, _read(spark, folder, "labels").where(~held_out))
+    scored = score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, at 85 % common three-word shingles."""
+    found = near_duplicate_groups(_read(spark, folder, "documents"), size=3, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
