@@ -115,6 +115,19 @@ def _components(links: DataFrame) -> DataFrame:
     return min_label_components(links.toDF("src", "dst"), nodes)
 
 
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Each document with the most central one of each of its bands.
+
+    The document that shares most bands with others is most central: copies
+    with changes of their own are closer to their original than to each other.
+    """
+    central = shared.groupBy("node").agg(F.sum("members").alias("met"))
+    ranked = shared.join(central, "node").select("band", "node", "met")
+    heads = ranked.groupBy("band").agg(F.max(F.struct("met", "node")).alias("head"))
+    pairs = shared.join(heads, "band").select(F.col("node").alias("a"), F.col("head.node").alias("b"))
+    return pairs.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _open_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs within a band that lie in different components, each with a document outside the band's largest one."""
     members = shared.select("band", "node").join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
@@ -152,11 +165,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     width = 2 * BAND_ROWS
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", width * i + 1, width)) for i in range(bands)])
     banded = nodes.select("node", F.explode(keys).alias("band"))
-    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    heads = stored(heads.where(F.col("head") < F.col("last")).select("band", "head"))
-    shared = stored(banded.join(heads, "band"))
-
-    first = stored(shared.where(F.col("node") != F.col("head")).select(F.col("node").alias("a"), F.col("head").alias("b")).distinct())
+    counts = banded.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    shared = stored(banded.join(counts, "band"))
+    first = stored(_first_pairs(shared))
     links = _confirmed(first, nodes, documents, size, percent)
     labels = _components(links)
     rest = _open_pairs(shared, labels).join(first, ["a", "b"], "left_anti")
