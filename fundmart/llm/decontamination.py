@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundmart.llm.common import column, packed, raw_bytes, stored, with_columns
+from fundmart.llm.common import column, packed, raw_bytes, same_document, stored, with_columns
 
 # Lower-cases A-Z and blanks every ASCII character but letters and digits.
 _FOLD = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -205,7 +205,14 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     documents = packed(docs, id_col, text_col)
     hits = stored(_hits(find_passages(documents, benchmark, **search)))
     marked = documents.withColumn("words", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)))
-    marked = marked.join(hits.withColumnsRenamed({"id": "hit_id", "h": "hit_h"}), F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("h") == F.col("hit_h")), "left")
+    marked = marked.join(hits, same_document(marked, hits), "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items = F.coalesce("items", F.array().cast("array<string>"))
     return with_columns(marked, n_words=F.col("words").cast("long"), n_hit=n_hit, items=items, contaminated=n_hit > 0)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **search) -> DataFrame:
+    """Only the rows whose text quotes no benchmark passage."""
+    documents = packed(docs, id_col, text_col)
+    found = stored(find_passages(documents, benchmark, **search).select("id", "h").distinct())
+    return with_columns(documents.join(found, same_document(documents, found), "left_anti"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmart.llm import language_id
 from fundmart.llm.bpe import token_digests
 from fundmart.llm.decontamination import mark_contamination
+from fundmart.llm.html_extraction import extract_main_text
 from fundmart.llm.line_dedup import drop_repeated_lines
 from fundmart.llm.near_dedup import near_duplicate_groups
 from fundmart.llm.quality_rules import score_quality
@@ -64,3 +66,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, at 85 % common three-word shingles."""
     found = near_duplicate_groups(_read(spark, folder, "documents"), size=3, percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    found = extract_main_text(_read(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, with a text model learnt from the documents."""
+    model = language_id.train(_read(spark, folder, "documents"))
+    return language_id.identify_languages(_read(spark, folder, "pages"), model)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import packed, raw_bytes, shingle_hashes, stored, with_columns, word_hashes
+from fundmart.llm.common import packed, raw_bytes, same_document, shingle_hashes, stored, with_columns, word_hashes
 from fundmart.operators.graph import min_label_components
 
 BAND_ROWS = 5
@@ -102,8 +102,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
     likely = pairs.join(registers.toDF("a", "registers_a"), "a").join(registers.toDF("b", "registers_b"), "b")
     likely = stored(likely.where(F.arrow_udf(estimates, "double")("registers_a", "registers_b") >= least).select("a", "b"))
     wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "id", "h"), "node")
-    wanted = wanted.withColumnsRenamed({"id": "wanted_id", "h": "wanted_h"})
-    texts = documents.select("id", "h", "text").join(wanted, F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("h") == F.col("wanted_h")))
+    texts = documents.join(wanted, same_document(documents, wanted))
     texts = stored(texts.select("node", "text"))
     both = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stored(both.where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b").distinct())
@@ -183,6 +182,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near duplicates."""
     dropped = near_duplicate_groups(docs, id_col, text_col, size, percent).where(~F.col("kept"))
-    dropped = stored(dropped.select(F.col("id").alias("dropped_id"), F.col("h").alias("dropped_h")))
+    dropped = stored(dropped.select("id", "h"))
     documents = packed(docs, id_col, text_col).select("row", "id", "h")
-    return with_columns(documents.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id")) & (F.col("h") == F.col("dropped_h")), "left_anti"))
+    return with_columns(documents.join(dropped, same_document(documents, dropped), "left_anti"))

@@ -95,8 +95,8 @@ def measures(text: Column) -> Column:
 def _vote(m: Column, rule: tuple) -> Column:
     """2 for good, 0 for bad, 1 for no vote."""
     _, top, base, good_from, good_to, from_, to = rule
-    share = m[top] / m[base]
-    vote = F.when((m[base] == 0) | share.isNull(), 1).when((share < from_) | (share > to), 0)
+    share = F.try_divide(m[top], m[base])
+    vote = F.when(share.isNull(), 1).when((share < from_) | (share > to), 0)
     return vote.when((share >= good_from) & (share <= good_to), 2).otherwise(1)
 
 
@@ -125,14 +125,8 @@ def fit(patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-6) -> tu
         good = new
 
 
-def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """Add measures, base_failed, quality (posterior probability of a good document) and kept.
-
-    base_failed marks texts of under 50 words and those with more than half of
-    their words in repeated windows; they are never kept. Null and empty texts
-    have no words and fail. Repeated rows each count and get equal results. An
-    empty table stays empty. Columns of the same names are replaced.
-    """
+def _scored(docs: DataFrame, text_col: str, threshold: float) -> DataFrame:
+    """(row, m, quality, failed, kept): the input row with its measures and verdict."""
     m = F.col("m")
     votes = [_vote(m, r) for r in RULES]
     seen = docs.select(measures(column(text_col)).alias("m")).groupBy(*[v.alias(r[0]) for v, r in zip(votes, RULES, strict=True)]).count()
@@ -144,7 +138,23 @@ def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.
 
     odds = reduce(lambda a, b: a + b, (added(v, w) for v, w in zip(votes, weight, strict=True)), F.lit(prior))
     scored = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"), measures(column(text_col)).alias("m"))
-    scored = scored.withColumn("quality", 1 / (1 + F.exp(-odds)))
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-    new = {name: m[name] for name in MEASURES}
-    return with_columns(scored, **new, base_failed=failed, quality=F.col("quality"), kept=~failed & (F.col("quality") >= threshold))
+    scored = scored.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("failed", failed)
+    return scored.withColumn("kept", ~F.col("failed") & (F.col("quality") >= threshold))
+
+
+def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """Add measures, base_failed, quality (posterior probability of a good document) and kept.
+
+    base_failed marks texts of under 50 words and those with more than half of
+    their words in repeated windows; they are never kept. Null and empty texts
+    have no words and fail. Repeated rows each count and get equal results. An
+    empty table stays empty. Columns of the same names are replaced.
+    """
+    new = {name: F.col("m")[name] for name in MEASURES}
+    return with_columns(_scored(docs, text_col, threshold), **new, base_failed=F.col("failed"), quality=F.col("quality"), kept=F.col("kept"))
+
+
+def drop_poor(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """Only the rows that :func:`score_quality` keeps, with their own columns."""
+    return with_columns(_scored(docs, text_col, threshold).where("kept"))
