@@ -8,11 +8,11 @@ first estimated from the sketches, corrected for registers that agree by
 chance, and then confirmed on the full shingle sets.
 
 No group is ever paired up in full. Documents with equal sets count as one.
-Within a band each document is compared with the band's first one; when these
+Within a band each document is compared with the band's most central one; when these
 links have joined most of a band into one component, only documents outside
-that component are compared with the rest. So every candidate pair that could
-still join two components is checked, and a band of a thousand copies costs a
-thousand comparisons, not a million.
+that component are compared with the rest, by their sketches and in blocks. So
+every candidate pair that could still join two components is looked at, but
+only likely ones become rows.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ MISSED = 1e-6  # chance that a pair at the threshold shares no band
 MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3  # that two different smallest hashes give equal registers
 SIGMAS = 5  # by how many standard errors an estimate may fall short
+OPEN_SIGMAS = 3  # the same for the few links that a band's first comparison leaves open
+BLOCK = 500  # documents of a band compared together
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -79,12 +81,19 @@ def estimate(a: bytes, b: bytes) -> float:
     return max(0.0, (equal - CHANCE) / (1 - CHANCE))
 
 
+def _least(percent: int, registers: int, sigmas: float) -> float:
+    """The lowest estimate that a pair at the threshold is expected to have."""
+    share = percent / 100
+    return share - sigmas * math.sqrt(share * (1 - share) / registers)
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets reach the similarity."""
     registers = nodes.select("node", "registers")
 
-    def estimates(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([estimate(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64())
+    def likely_similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        found = [estimate(x, y) >= _least(percent, len(x) // 2, SIGMAS) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
+        return pa.array(found, pa.bool_())
 
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         found, last, other = [], None, None
@@ -96,11 +105,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
             found.append(100 * common >= percent * (len(own) + len(other) - common))
         return pa.array(found, pa.bool_())
 
-    share = percent / 100
-    registers_held = F.octet_length("registers_a") / 2
-    least = share - SIGMAS * F.sqrt(share * (1 - share) / registers_held)
     likely = pairs.join(registers.toDF("a", "registers_a"), "a").join(registers.toDF("b", "registers_b"), "b")
-    likely = stored(likely.where(F.arrow_udf(estimates, "double")("registers_a", "registers_b") >= least).select("a", "b"))
+    likely = stored(likely.where(F.arrow_udf(likely_similar, "boolean")("registers_a", "registers_b")).select("a", "b"))
     wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "id", "h"), "node")
     texts = documents.join(wanted, same_document(documents, wanted))
     texts = stored(texts.select("node", "text"))
@@ -127,17 +133,48 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs within a band that lie in different components, each with a document outside the band's largest one."""
-    members = shared.select("band", "node").join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+def _alike(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
+    """For two blocks of one band, the pairs of different components whose sketches agree enough to be confirmed."""
+
+    def block(row: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        node, label, outside, registers = row.values.flatten()
+        return np.asarray(node), np.asarray(label), np.asarray(outside), np.frombuffer(b"".join(registers.to_pylist()), "<u2").reshape(len(node), -1)
+
+    found = []
+    for x, y in zip(left, right, strict=True):
+        node_a, label_a, outside, a = block(x)
+        node_b, label_b, _, b = block(y)
+        least = _least(percent, a.shape[1], OPEN_SIGMAS) * (1 - CHANCE) + CHANCE
+        pairs = []
+        for i in np.flatnonzero(outside):
+            near = (label_b != label_a[i]) & ((b == a[i]).mean(axis=1) >= least)
+            pairs += [{"a": int(max(node_a[i], n)), "b": int(min(node_a[i], n))} for n in node_b[near]]
+        found.append(pairs)
+    return pa.array(found, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
+
+
+def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs within a band that lie in different components.
+
+    One of the two is outside the band's largest component. Sketches are
+    compared block by block, so only likely pairs ever become rows.
+    """
+    members = shared.join(labels, "node", "left").select("band", "node", "members", F.coalesce("label", "node").alias("label"))
     members = stored(members)
     parts = members.groupBy("band", "label").count()
     main = parts.groupBy("band").agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("parts"))
     main = main.where(F.col("parts") > 1).select("band", F.col("main.label").alias("main"))
-    outside = members.join(main, "band").where(F.col("label") != F.col("main"))
-    met = outside.select("band", F.col("node").alias("a"), F.col("label").alias("label_a")).join(members, "band")
-    met = met.where(F.col("label") != F.col("label_a"))
-    return met.select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct()
+    rows = members.join(main, "band").join(nodes.select("node", "registers"), "node")
+    outside = F.col("label") != F.col("main")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK))
+    document = F.struct("node", "label", outside.alias("outside"), "registers")
+    blocks = stored(rows.groupBy("band", part.alias("part")).agg(F.collect_list(document).alias("docs"), F.max(outside).alias("open")))
+    met = blocks.where("open").select("band", F.col("docs").alias("left")).join(blocks.select("band", F.col("docs").alias("right")), "band")
+
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        return _alike(left, right, percent)
+
+    return met.select(F.inline(F.arrow_udf(alike, "array<struct<a: long, b: long>>")("left", "right"))).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -153,8 +190,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     bands = math.ceil(math.log(MISSED) / math.log(1 - share**BAND_ROWS)) if percent < 100 else 1
     documents = packed(docs, id_col, text_col)
     id_type = documents.schema["id"].dataType.simpleString()
+    # Half of the registers make the bands; all of them make the estimates.
     schema = f"id {id_type}, h long, n long, same binary, registers binary"
-    make = partial(_sketches, size=size, registers=bands * BAND_ROWS, names=["id", "h", "n", "same", "registers"])
+    make = partial(_sketches, size=size, registers=2 * bands * BAND_ROWS, names=["id", "h", "n", "same", "registers"])
     sketches = stored(documents.select("id", "h", "text").mapInArrow(make, schema).withColumn("row", F.monotonically_increasing_id()))
 
     classes = stored(sketches.where(F.col("n") > 0).groupBy("same").agg(F.min("row").alias("node"), F.min("id").alias("first_id")))
@@ -169,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = stored(_first_pairs(shared))
     links = _confirmed(first, nodes, documents, size, percent)
     labels = _components(links)
-    rest = _open_pairs(shared, labels).join(first, ["a", "b"], "left_anti")
+    rest = _open_pairs(shared, labels, nodes, percent).join(first, ["a", "b"], "left_anti")
     labels = _components(links.union(_confirmed(rest, nodes, documents, size, percent)))
 
     grouped = classes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
