@@ -88,17 +88,16 @@ def exact_quotient(num: Column, den: Column, *, nonzero_num: bool = False) -> Co
     """Decimal quotient rounded half up to 12 places, as ``decimal(38,12)``.
 
     NULL when either side is NULL, when the denominator is 0, and with
-    ``nonzero_num`` also when the numerator is 0.  Operands are narrowed to
-    ``decimal(26,10)`` first so that Spark keeps 12 fractional digits (at full
-    38-digit width its division would cut the scale to 6); values of 1e16 and
-    above cannot be narrowed and give NULL.
+    ``nonzero_num`` also when the numerator is 0.  Operands below 1e16 are
+    narrowed to ``decimal(26,10)`` first so that Spark keeps 12 fractional
+    digits; larger ones are divided at full width, which keeps 6.
     """
-    n = num.try_cast("decimal(26,10)")
-    d = den.try_cast("decimal(26,10)")
-    guard = d != 0
+    narrow, full = "decimal(26,10)", "decimal(38,10)"
+    guard = den != 0
     if nonzero_num:
-        guard = guard & (n != 0)
-    return F.when(guard, n / d).cast("decimal(38,12)")
+        guard = guard & (num != 0)
+    quotients = [F.try_divide(num.try_cast(t), den.try_cast(t)).try_cast("decimal(38,12)") for t in (narrow, full)]
+    return F.when(guard, F.coalesce(*quotients))
 
 
 def text_or_empty(c: Column) -> Column:

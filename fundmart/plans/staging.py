@@ -166,13 +166,16 @@ def stg_monthly_reports(fii_docs: DataFrame, fiagro_docs: DataFrame) -> DataFram
 
 
 def derived_ffo(doc: str) -> Column:
-    """Quarter result minus the eight non-recurring items (a missing item counts 0)."""
-    wide = "decimal(28,10)"
-    result = P.first_present_number(doc, [FS.statement_item_key(FS.QUARTER_RESULT_ITEM)])
-    total = result.try_cast(wide)
+    """Quarter result minus the eight non-recurring items (a missing item counts 0).
+
+    27 whole digits leave room to subtract without losing a fractional one; a
+    number beyond that makes the result NULL, never 0.
+    """
+    wide = "decimal(37,10)"
+    total = P.first_present_number(doc, [FS.statement_item_key(FS.QUARTER_RESULT_ITEM)])
     for item in FS.NON_RECURRING_ITEMS:
-        value = P.first_present_number(doc, [FS.statement_item_key(item)]).try_cast(wide)
-        total = total - F.coalesce(value, F.lit(0).cast(wide))
+        value = P.first_present_number(doc, [FS.statement_item_key(item)])
+        total = total.try_cast(wide) - F.coalesce(value, F.lit(0).cast(wide)).try_cast(wide)
     return total.cast("decimal(38,10)")
 
 

@@ -3,7 +3,9 @@
 Gold tables are replaced in full, and a reader must never see a half-written
 one.  Plain Parquet folders cannot be swapped atomically, so each publication
 writes a new immutable version folder ``<root>/<table>/version=<id>`` and only
-then appends one row to a small commit log ``<root>/_commits``.  The current
+then adds a row to its commit log, ``<root>/_commits/<table>``.  Every commit
+has a folder of its own, so jobs that publish at the same time never share a
+writer's temporary files, and readers of one table see only its log.  The current
 version of a table is the newest committed one.  A run stopped before its
 commit leaves the previous version current; a stopped write leaves an
 orphaned folder that no reader looks at.  The commit row can also carry a
@@ -55,22 +57,24 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def commit_log_path(self) -> str:
-        return f"{self.root}/_commits"
+    def _commits(self, name: str) -> str:
+        return f"{self.root}/_commits/{name}"
 
-    def _log(self) -> DataFrame | None:
+    def _log(self, name: str) -> DataFrame | None:
+        """The commits of one table, or None if it was never published."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log_path)
-        except AnalysisException:
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self._commits(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self, name: str) -> Version | None:
         """The newest committed version of a table, or None if it was never published."""
-        log = self._log()
+        log = self._log(name)
         if log is None:
             return None
-        rows = log.where(F.col("table_name") == name).orderBy(F.col("version").desc()).limit(1).collect()
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
         if not rows:
             return None
         r = rows[0]
@@ -84,11 +88,11 @@ class TableStore:
         """
         if watermark is None:
             return None
-        log = self._log()
+        log = self._log(name)
         if log is None:
             return None
         rows = (
-            log.where((F.col("table_name") == name) & (F.col("watermark") <= F.lit(watermark)))
+            log.where(F.col("watermark") <= F.lit(watermark))
             .orderBy(F.col("version").desc())
             .limit(1)
             .collect()
@@ -115,10 +119,10 @@ class TableStore:
         return Version(name, version, path)
 
     def commit(self, staged: Version, watermark: dt.datetime | None = None) -> Version:
-        """Make a staged version the current one by appending its row to the commit log."""
+        """Make a staged version the current one by adding its row to the table's commit log."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = [(staged.table_name, staged.version, staged.path, now, watermark)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_log_path)
+        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self._commits(staged.table_name)}/{staged.version}")
         return Version(staged.table_name, staged.version, staged.path, watermark)
 
     def replace(self, df: DataFrame, name: str, watermark: dt.datetime | None = None) -> DataFrame:

@@ -30,25 +30,23 @@ QUALITY_RULES = "quality_rules"
 
 RAW_FEEDS = (FUNDS, QUOTES, DISTRIBUTIONS, SPLITS, TICKER_HISTORY, FII_MONTHLY, FIAGRO_MONTHLY, FII_QUARTERLY)
 
+PARSE_PARTITIONS_CONF = "spark.fundmart.parsePartitions"
+
 # Why a raw row cannot be used.
 ISSUE_NULL = "null"
 ISSUE_MALFORMED = "malformed"
 ISSUE_NOT_OBJECT = "not_object"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it comes from fewer files than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a feed's rows over as many partitions as ``spark.fundmart.parsePartitions`` says, if it is set.
 
-    Parsing JSON costs far more than moving its text, so a feed stored as one
-    or two large files would otherwise be parsed by a task per row group.  A
-    feed made of many files already has enough splits and is left alone (no
-    shuffle is added at scale).  Spark sorts rows before a round-robin
-    repartition, so a retried task sees the same rows.
+    Parsing JSON costs far more than moving its text, so this helps where a
+    feed is stored as few large row groups, which one task each would parse.
+    Feeds of many files need no such shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def table_path(root: str, name: str) -> str:
@@ -111,7 +109,7 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        return spread_small_input(read_raw(self.spark, self.root, name))
+        return spread(read_raw(self.spark, self.root, name))
 
     def docs(self, name: str) -> DataFrame:
         return usable_docs(self.raw(name))

@@ -18,8 +18,6 @@ stream's checkpoint lives under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +29,6 @@ from fundmart.plans import models as M
 from fundmart.plans import staging as S
 from fundmart.plans.build import store_for
 from fundmart.quality import checks as C
-from fundmart.session import checkpoint_dir
 from fundmart.sources import raw as R
 from fundmart.sources.publish import TableStore
 
@@ -49,14 +46,16 @@ def raw_stream(spark: SparkSession, raw_dir: str, name: str, files_per_trigger:
         .option("latestFirst", "false")
     )
     path = R.table_path(raw_dir, name)
-    if os.path.isdir(path):
+    # Asked of the storage itself, which may be any that Spark reads.
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(raw_dir)
 
 
 def stream_checkpoint(spark: SparkSession, raw_dir: str, job: str) -> str:
-    digest = hashlib.sha1(os.path.normpath(raw_dir).encode()).hexdigest()[:10]
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}-{digest}"
+    """Where a stream keeps its position: beside the tables it maintains, so any later session resumes it."""
+    return f"{store_for(spark, raw_dir).root}/_streams/{job}"
 
 
 def _descending_nulls_last(c: Column) -> Column:
