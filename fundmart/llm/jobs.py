@@ -13,6 +13,7 @@ from fundmart.llm.line_dedup import drop_repeated_lines
 from fundmart.llm.near_dedup import near_duplicate_groups
 from fundmart.llm.quality_rules import score_quality
 from fundmart.llm.sharding import shard_by_bytes
+from fundmart.llm.suffix_dedup import drop_repeated_bytes
 from fundmart.llm.toxicity import score, train
 
 
@@ -78,3 +79,9 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every web page, with a text model learnt from the documents."""
     model = language_id.train(_read(spark, folder, "documents"))
     return language_id.identify_languages(_read(spark, folder, "pages"), model)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of earlier ones, with a digest of the rest."""
+    cut = drop_repeated_bytes(_read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
