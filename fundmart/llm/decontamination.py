@@ -151,11 +151,11 @@ def find_passages(
 ) -> DataFrame:
     """Where ``documents`` (id, h, text) hold ``window`` consecutive words of a benchmark item.
 
-    Returns (id, h, item, start, stop) with stop exclusive, in words of the
+    Returns (id, h, item, start, stop), the item's id as text and stop exclusive, in words of the
     document; overlapping hits of one item are one row. An item of fewer words
     is one window; one without words, or null, matches nothing.
     """
-    items = benchmark.select(column(item_col).alias("item"), column(text_col).alias("text"))
+    items = benchmark.select(column(item_col).cast("string").alias("item"), column(text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / (block_mb * 1_000_000)))
     schema = T.StructType([documents.schema["id"], documents.schema["h"], items.schema["item"]])
@@ -172,7 +172,7 @@ def find_passages(
         often[-1] = np.inf  # what fills up short windows comes last
         order = np.argsort(often[words], axis=1, kind="stable")
         order[np.take_along_axis(words, order, axis=1) < 0] = -1
-        item_ids = pa.array([r["item"] for r in rows], pa.string() if not rows else None)
+        item_ids = pa.array([r["item"] for r in rows], pa.string())
         phrases = documents.sparkSession.sparkContext.broadcast((words, order, owner, item_ids))
         found.append(index.mapInArrow(partial(_search, phrases=phrases, slop=slop, names=schema.names), schema))
     return reduce(DataFrame.union, found)
@@ -189,7 +189,7 @@ def _hits(passages: DataFrame) -> DataFrame:
 
     return (
         passages.groupBy("id", "h")
-        .agg(spans.alias("spans"), F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
+        .agg(spans.alias("spans"), F.array_sort(F.collect_set(F.col("item"))).alias("items"))
         .select("id", "h", F.aggregate("spans", begin, cover)["covered"].alias("n_hit"), "items")
     )
 

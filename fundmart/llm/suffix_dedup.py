@@ -1,7 +1,7 @@
 """Removing repeated byte strings by merging Burrows-Wheeler transforms.
 
 Any string of 50 bytes that an earlier document holds is removed. Two equal
-strings hold the same smallest hash of 16 bytes, their anchor, so a text falls
+strings hold the same smallest hash of 24 bytes, their anchor, so a text falls
 into short fragments by anchor, and only fragments of one anchor can share
 strings. Anchors of a single document are dropped first, with a bit table of
 fixed size. Equal fragments then count once, which also splits up passages
@@ -17,6 +17,7 @@ together after 50 passes share a prefix of 50 bytes; these are the repeats.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundmart.llm.common import packed, raw_bytes, same_document, stored, with_columns
+from fundmart.llm.common import packed, raw_bytes, same_document, stored, with_columns, word_hashes
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24  # a multiple of 8; shorter strings recur by chance too often
 LONGEST_RUN = 64  # string starts in one fragment
 SLOTS = 1 << 29
 BITS = 32768  # of one row of the bit table
@@ -43,8 +44,15 @@ def fragments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(text) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     h = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    for reach in (1, 2, 4, 8):  # a hash of 1, 2, 4, 8 and then 16 bytes
-        h = (h[:-reach] ^ (h[:-reach] >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F) + h[reach:]
+
+    def followed(by: np.ndarray) -> np.ndarray:
+        return (h[: len(by)] ^ (h[: len(by)] >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F) + by
+
+    for reach in (1, 2, 4):  # a hash of 1, 2, 4 and then 8 bytes
+        h = followed(h[reach:])
+    eight = h
+    for reach in range(8, ANCHOR, 8):
+        h = followed(eight[reach:])
     h ^= h >> np.uint64(29)
     h *= np.uint64(0x165667B19E3779F9)
     h ^= h >> np.uint64(32)
@@ -69,7 +77,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(documents: DataFrame) -> bytes:
-    """A bit for every slot of anchors, set if two documents use it; its size is fixed."""
+    """A bit for every slot of anchors, set if two documents use it, compressed; its size is fixed."""
     keyed = documents.select("text", F.xxhash64("id", "h").alias("row_id"))
     slots = keyed.mapInArrow(_anchors, "slot int, row_id long").groupBy("slot").agg(F.min("row_id").alias("a"), F.max("row_id").alias("b"))
     shared = slots.where(F.col("a") != F.col("b"))
@@ -77,12 +85,16 @@ def _repeated(documents: DataFrame) -> bytes:
     table = np.zeros((SLOTS // BITS, BITS // 8), np.uint8)
     for part, found in bits.toLocalIterator():
         table[part] = np.frombuffer(found, np.uint8)
-    return table.tobytes()
+    return zlib.compress(table.tobytes(), 1)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The fragments of each document whose anchors others use as well."""
-    table = np.frombuffer(shared.value, np.uint8)
+    """The fragments of each document whose anchors others use as well.
+
+    A fragment is named by its anchor and a hash; its text comes along only
+    the first time in a batch.
+    """
+    table = np.frombuffer(zlib.decompress(shared.value), np.uint8)
     for batch in batches:
         owner, anchors, starts, texts = [], [], [], []
         for i, text in enumerate(raw_bytes(batch.column("text"))):
@@ -93,9 +105,12 @@ def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str])
             anchors.append(anchor[held].view(np.int64))
             starts.append(start[held])
             texts += [text[a : a + n + LENGTH - 1] for a, n in zip(start[held].tolist(), size[held].tolist(), strict=True)]
-        rows = pa.array(np.concatenate([*owner, np.zeros(0, np.int64)]).astype(np.int64))
-        found = [batch.column("id").take(rows), batch.column("h").take(rows), *(pa.array(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64)) for x in (anchors, starts))]
-        yield pa.RecordBatch.from_arrays([*found, pa.array(texts, pa.binary())], names)
+        keys = word_hashes(texts).view(np.int64)
+        again = np.ones(len(keys), bool)
+        again[np.unique(keys, return_index=True)[1]] = False
+        rows, anchor, start = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (owner, anchors, starts))
+        columns = [batch.column("id").take(pa.array(rows)), batch.column("h").take(pa.array(rows)), pa.array(anchor), pa.array(keys), pa.array(start)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary(), mask=again)], names)
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +146,16 @@ def merge(transforms: list[np.ndarray], depth: int) -> np.ndarray:
 
 def _first_holders(table: pa.Table, names: list[str]) -> pa.Table:
     """For every fragment of a bucket, its runs of strings and the first document that holds them."""
+    kind = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "first": table.schema.field("first").type}))
+    _, which, often = np.unique(np.asarray(table.column("anchor")), return_inverse=True, return_counts=True)
+    # A fragment alone with its anchor shares strings with its own copies only.
+    alone = table.filter(pa.array(often[which] == 1))
+    rows = zip(alone.column("text").to_pylist(), alone.column("first").to_pylist(), strict=True)
+    whole = [[{"start": 0, "stop": len(text) - LENGTH + 1, "first": first}] for text, first in rows]
+    found = pa.Table.from_arrays([alone.column("anchor"), alone.column("key"), pa.array(whole, kind)], names)
+    table = table.filter(pa.array(often[which] > 1))
+    if not table.num_rows:
+        return found
     # No text holds the byte 255, so it can stand for 0, which ends texts here.
     texts = [t.replace(b"\0", b"\xff") for t in table.column("text").to_pylist()]
     first = table.column("first").to_pylist()
@@ -153,25 +178,28 @@ def _first_holders(table: pa.Table, names: list[str]) -> pa.Table:
         change = [0, *(np.flatnonzero(np.diff(ranks)) + 1).tolist(), len(ranks)]
         runs.append([{"start": a, "stop": b, "first": first[order[ranks[a]]]} for a, b in zip(change, change[1:], strict=False)])
         at += size
-    kind = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "first": table.schema.field("first").type}))
-    return pa.Table.from_arrays([table.column("anchor"), table.column("text"), pa.array(runs, kind)], names)
+    merged = pa.Table.from_arrays([table.column("anchor"), table.column("key"), pa.array(runs, kind)], names)
+    return pa.concat_tables([found, merged])
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(id, h, spans): the byte ranges of ``documents`` (id, h, text) covered by strings of earlier ones."""
     spark = documents.sparkSession
-    schema = T.StructType([documents.schema["id"], documents.schema["h"]]).add("anchor", T.LongType()).add("at", T.LongType()).add("text", T.BinaryType())
+    schema = T.StructType([documents.schema["id"], documents.schema["h"]])
+    for number in ("anchor", "key", "at"):
+        schema = schema.add(number, T.LongType())
+    schema = schema.add("text", T.BinaryType())
     shared = spark.sparkContext.broadcast(_repeated(documents))
     found = stored(documents.select("id", "h", "text").mapInArrow(partial(_cut, shared=shared, names=schema.names), schema))
     own = F.struct("id", "h")
-    distinct = stored(found.groupBy("anchor", "text").agg(F.min(own).alias("first")))
+    distinct = stored(found.groupBy("anchor", "key").agg(F.max("text").alias("text"), F.min(own).alias("first")))
     size = distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket = F.pmod("anchor", F.lit(max(1, math.ceil(size / BUCKET_BYTES))))
     run = T.StructType().add("start", T.LongType()).add("stop", T.LongType()).add("first", distinct.schema["first"].dataType)
-    kind = T.StructType().add("anchor", T.LongType()).add("text", T.BinaryType()).add("runs", T.ArrayType(run))
+    kind = T.StructType().add("anchor", T.LongType()).add("key", T.LongType()).add("runs", T.ArrayType(run))
     holders = partial(_first_holders, names=kind.names)
     held = stored(distinct.groupBy(bucket).applyInArrow(lambda table: holders(table), kind))
-    spans = found.join(held, ["anchor", "text"]).select("id", "h", "at", F.explode("runs").alias("run")).where(F.col("run.first") < own)
+    spans = found.drop("text").join(held, ["anchor", "key"]).select("id", "h", "at", F.explode("runs").alias("run")).where(F.col("run.first") < own)
     span = F.struct((F.col("at") + F.col("run.start")).alias("start"), (F.col("at") + F.col("run.stop") + LENGTH - 1).alias("stop"))
     return spans.groupBy("id", "h").agg(F.collect_set(span).alias("spans"))
 
