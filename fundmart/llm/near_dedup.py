@@ -133,22 +133,28 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _alike(left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
-    """For two blocks of one band, the pairs of different components whose sketches agree enough to be confirmed."""
+def _alike(numbers: pa.Array, left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
+    """For two blocks of one band, the pairs of different components whose sketches agree enough to be confirmed.
+
+    Each pair is found once: in the first band that the two share, and from
+    the document with the larger number if both are outside the main component.
+    """
 
     def block(row: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         node, label, outside, registers = row.values.flatten()
         return np.asarray(node), np.asarray(label), np.asarray(outside), np.frombuffer(b"".join(registers.to_pylist()), "<u2").reshape(len(node), -1)
 
     found = []
-    for x, y in zip(left, right, strict=True):
+    for number, x, y in zip(numbers.to_pylist(), left, right, strict=True):
         node_a, label_a, outside, a = block(x)
-        node_b, label_b, _, b = block(y)
+        node_b, label_b, also_outside, b = block(y)
         least = _least(percent, a.shape[1], OPEN_SIGMAS) * (1 - CHANCE) + CHANCE
         pairs = []
         for i in np.flatnonzero(outside):
-            near = (label_b != label_a[i]) & ((b == a[i]).mean(axis=1) >= least)
-            pairs += [{"a": int(max(node_a[i], n)), "b": int(min(node_a[i], n))} for n in node_b[near]]
+            equal = b == a[i]
+            near = np.flatnonzero((label_b != label_a[i]) & ~(also_outside & (node_b > node_a[i])) & (equal.mean(axis=1) >= least))
+            earlier = equal[near, : number * BAND_ROWS].reshape(len(near), number, BAND_ROWS).all(axis=2).any(axis=1)
+            pairs += [{"a": int(max(node_a[i], n)), "b": int(min(node_a[i], n))} for n in node_b[near[~earlier]]]
         found.append(pairs)
     return pa.array(found, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
@@ -159,7 +165,7 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent:
     One of the two is outside the band's largest component. Sketches are
     compared block by block, so only likely pairs ever become rows.
     """
-    members = shared.join(labels, "node", "left").select("band", "node", "members", F.coalesce("label", "node").alias("label"))
+    members = shared.join(labels, "node", "left").select("band", "number", "node", "members", F.coalesce("label", "node").alias("label"))
     members = stored(members)
     parts = members.groupBy("band", "label").count()
     main = parts.groupBy("band").agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("parts"))
@@ -168,13 +174,13 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent:
     outside = F.col("label") != F.col("main")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK))
     document = F.struct("node", "label", outside.alias("outside"), "registers")
-    blocks = stored(rows.groupBy("band", part.alias("part")).agg(F.collect_list(document).alias("docs"), F.max(outside).alias("open")))
-    met = blocks.where("open").select("band", F.col("docs").alias("left")).join(blocks.select("band", F.col("docs").alias("right")), "band")
+    blocks = stored(rows.groupBy("band", "number", part.alias("part")).agg(F.collect_list(document).alias("docs"), F.max(outside).alias("open")))
+    met = blocks.where("open").select("band", "number", F.col("docs").alias("left")).join(blocks.select("band", F.col("docs").alias("right")), "band")
 
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        return _alike(left, right, percent)
+    def alike(number: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        return _alike(number, left, right, percent)
 
-    return met.select(F.inline(F.arrow_udf(alike, "array<struct<a: long, b: long>>")("left", "right"))).distinct()
+    return met.select(F.inline(F.arrow_udf(alike, "array<struct<a: long, b: long>>")("number", "left", "right")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -201,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = stored(nodes.select(F.col("row").alias("node"), "id", "h", "registers"))
     width = 2 * BAND_ROWS
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", width * i + 1, width)) for i in range(bands)])
-    banded = nodes.select("node", F.explode(keys).alias("band"))
+    banded = nodes.select("node", F.posexplode(keys).alias("number", "band"))
     counts = banded.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     shared = stored(banded.join(counts, "band"))
     first = stored(_first_pairs(shared))
