@@ -87,14 +87,21 @@ def _least(percent: int, registers: int, sigmas: float) -> float:
     return share - sigmas * math.sqrt(share * (1 - share) / registers)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets reach the similarity."""
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sketches agree enough to be confirmed."""
     registers = nodes.select("node", "registers")
 
     def likely_similar(a: pa.Array, b: pa.Array) -> pa.Array:
         found = [estimate(x, y) >= _least(percent, len(x) // 2, SIGMAS) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
         return pa.array(found, pa.bool_())
 
+    both = pairs.join(registers.toDF("a", "registers_a"), "a").join(registers.toDF("b", "registers_b"), "b")
+    return both.where(F.arrow_udf(likely_similar, "boolean")("registers_a", "registers_b")).select("a", "b")
+
+
+def _confirmed(likely: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets reach the similarity."""
+
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         found, last, other = [], None, None
         for x, y in zip(raw_bytes(a), raw_bytes(b), strict=True):
@@ -105,8 +112,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, size: i
             found.append(100 * common >= percent * (len(own) + len(other) - common))
         return pa.array(found, pa.bool_())
 
-    likely = pairs.join(registers.toDF("a", "registers_a"), "a").join(registers.toDF("b", "registers_b"), "b")
-    likely = stored(likely.where(F.arrow_udf(likely_similar, "boolean")("registers_a", "registers_b")).select("a", "b"))
+    likely = stored(likely)
     wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "id", "h"), "node")
     texts = documents.join(wanted, same_document(documents, wanted))
     texts = stored(texts.select("node", "text"))
@@ -211,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     counts = banded.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     shared = stored(banded.join(counts, "band"))
     first = stored(_first_pairs(shared))
-    links = _confirmed(first, nodes, documents, size, percent)
+    links = _confirmed(_likely(first, nodes, percent), nodes, documents, size, percent)
     labels = _components(links)
     rest = _open_pairs(shared, labels, nodes, percent).join(first, ["a", "b"], "left_anti")
     labels = _components(links.union(_confirmed(rest, nodes, documents, size, percent)))
