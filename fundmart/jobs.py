@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.operators.graph import identity_clusters
-from fundmart.plans import build, diagnostics, incremental
+from fundmart.plans import build, diagnostics, incremental, models
 from fundmart.plans.models import Models
 from fundmart.quality import checks as C
 from fundmart.quality.suite import kind_report, run_suite, suite_report
@@ -28,15 +28,13 @@ def _models(spark: SparkSession, raw_dir: str) -> Models:
 
 
 def _bronze(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    df = _models(spark, raw_dir).model(name)
-    publish_view(df, "bronze", name)
-    return df
+    return spark.table(publish_view(Models(Feeds(spark, raw_dir)).model(name), "bronze", name))
 
 
 def _silver(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    df = _models(spark, raw_dir).model(name)
-    publish_view(df, "silver", name)
-    return df
+    """The model from stored inputs; the view of the same name holds no data and recomputes it when read."""
+    publish_view(Models(Feeds(spark, raw_dir)).model(name), "silver", name)
+    return _models(spark, raw_dir).model(name)
 
 
 def _gold(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -178,6 +176,27 @@ def quarterly_distributions_per_share(spark: SparkSession, raw_dir: str) -> Data
     return df.select("cnpj", "quarter_start", F.col("distributions_per_share").cast("double"), F.col("distribution_count").cast("bigint"))
 
 
+def distribution_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Announced distributions per fund, with base date, payment date and the days between them."""
+    return models.distribution_calendar(_models(spark, raw_dir).matched_distributions)
+
+
+def split_adjusted_quotes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily closes adjusted for all later splits of the fund."""
+    m = _models(spark, raw_dir)
+    return models.split_adjusted_quotes(m.fct_daily_quotes, m.ticker_alias_map, m.stg_splits)
+
+
+def source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How fresh each raw feed is, so that a stalled source is noticed before tables are rebuilt."""
+    return diagnostics.source_freshness(Feeds(spark, raw_dir))
+
+
+def gold_table_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the gold tables and publish each as ``gold_<name>`` for SQL readers."""
+    return build.gold_table_publish(spark, raw_dir)
+
+
 def trailing_12m_distributions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distributions per ticker over the twelve months ending at its latest quote."""
     return _models(spark, raw_dir).trailing_12m_distributions

@@ -22,7 +22,7 @@ from fundmart.plans.models import BRONZE_MODELS, GOLD_MODELS, MODEL_COLUMNS, SIL
 from fundmart.quality import checks as C
 from fundmart.quality.suite import run_suite, suite_report
 from fundmart.session import warehouse_dir
-from fundmart.sources.publish import TableStore, publish_view
+from fundmart.sources.publish import TableStore, publish_table_name, publish_view
 from fundmart.sources.raw import Feeds
 
 BUILD_SUMMARY_SCHEMA = "model string, layer string, materialization string, rows bigint"
@@ -91,6 +91,19 @@ def build_gold(feeds: Feeds, store: TableStore, commit: bool = True) -> BuildRes
     return BuildResult(Models(feeds, upstream={**_shared(base), **published}), published, staged)
 
 
+def publish_gold_names(built: BuildResult) -> list[str]:
+    """Make each newly committed gold table readable in SQL as ``gold_<name>``."""
+    return [publish_table_name(df.sparkSession, name, built.staged[name].path) for name, df in built.published.items()]
+
+
+def gold_table_publish(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the six gold tables and publish them under SQL names; returns (table_name, columns, rows)."""
+    built = build_gold(Feeds(spark, raw_dir), store_for(spark, raw_dir, root))
+    tables = [(name, spark.table(name)) for name in publish_gold_names(built)]
+    rows = [(name, len(table.columns), table.count()) for name, table in tables]
+    return spark.createDataFrame(rows, "table_name string, columns int, rows bigint")
+
+
 def model_row_counts(models: Models, names) -> dict[str, int]:
     return {name: models.model(name).count() for name in names}
 
@@ -105,6 +118,7 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None) -> Da
     store = store_for(spark, raw_dir, root)
     publish_layer_views(Models(feeds))
     built = build_gold(feeds, store)
+    publish_gold_names(built)
     final = built.models
     rules = C.load_rules(feeds.quality_rules())
     store.replace(suite_report(run_suite(final, rules)), CHECK_REPORT_TABLE)

@@ -18,7 +18,7 @@ from fundmart.operators import asof, periods
 from fundmart.operators.aliases import known_code_flag, priority_alias_union
 from fundmart.operators.dedup import latest_by, latest_record_dedup, newest_first
 from fundmart.plans import staging as S
-from fundmart.session import checkpoint_dir
+from fundmart.session import stored
 from fundmart.sources import raw as R
 
 CURRENT_FUNDS_COLUMNS = S.STG_FUNDS_COLUMNS
@@ -197,6 +197,32 @@ def quarterly_distributions_per_share(yields: DataFrame) -> DataFrame:
     )
 
 
+def distribution_calendar(matched: DataFrame) -> DataFrame:
+    """Announced distributions of known funds, with the days from base date to payment (NULL while unscheduled)."""
+    days = F.date_diff("payment_date", "base_date").alias("days_to_payment")
+    return matched.select(
+        "distribution_key", "cnpj", "current_ticker", "distribution_type", "base_date", "payment_date", days, "amount"
+    )
+
+
+def split_adjusted_quotes(fct_quotes: DataFrame, aliases: DataFrame, stg_splits: DataFrame) -> DataFrame:
+    """Closes divided by all splits of the fund dated on or after the day, so that series are comparable.
+
+    A ticker that several funds are known by appears once for each, with that
+    fund's splits; one that belongs to no fund has a NULL cnpj and factor 1.
+    Factors are worked out only for funds that have splits.
+    """
+    owners = aliases.select("cnpj", "ticker").distinct()
+    quotes = fct_quotes.select("ticker", "date", "close_price").join(owners, "ticker", "left")
+    days = quotes.select("cnpj", F.col("date").alias("base_date")).join(stg_splits.select("cnpj"), "cnpj", "left_semi")
+    factors = periods.cumulative_split_factor(days, stg_splits).select("cnpj", F.col("base_date").alias("date"), "cumulative_split_factor")
+    factor = F.coalesce("cumulative_split_factor", F.lit(1.0))
+    return quotes.join(factors, ["cnpj", "date"], "left").select(
+        "cnpj", "ticker", "date", "close_price", factor.alias("cumulative_split_factor"),
+        (F.col("close_price").cast("double") / factor).alias("split_adjusted_close"),
+    )
+
+
 # --- monthly and quarterly reports -----------------------------------------
 
 def monthly_dedup(stg_monthly: DataFrame) -> DataFrame:
@@ -331,8 +357,7 @@ class Models:
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.materialize and name in self.SHARED:
-            checkpoint_dir(df.sparkSession)
-            return df.checkpoint(eager=True)
+            return stored(df)
         return df
 
     def _pick(self, name: str, build) -> DataFrame:

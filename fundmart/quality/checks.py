@@ -115,14 +115,7 @@ def load_rules(rules: DataFrame) -> list[Rule]:
 
 def whole_match(pattern: str) -> str:
     """Make a pattern match the whole string: ``$`` would also accept a trailing newline."""
-    p = pattern
-    if p.endswith("$") and not p.endswith("\\$"):
-        p = p[:-1] + r"\z"
-    if not p.startswith("^"):
-        p = "^(?:" + p + ")"
-    if not p.endswith(r"\z"):
-        p = p + r"\z"
-    return p
+    return rf"^(?:{pattern})\z"
 
 
 def combination_text(cols: Iterable[str]) -> Column:
@@ -130,6 +123,11 @@ def combination_text(cols: Iterable[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
+def combination_key(cols: Iterable[str]) -> Column:
+    """Text that is the same for equal combinations only, NULL and the text 'NULL' told apart."""
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+
+
 def violation_value(rule: Rule) -> tuple[Column, Column] | None:
     """(condition, bad value) of a row-level rule; the value is NULL for counting rules."""
     kind = rule.check_kind
@@ -175,11 +173,12 @@ def model_violations(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     hits = []
     for r in rules:
         cond, value = violation_value(r)
-        hits.append(F.when(cond, F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), value.alias("bad_value"))))
+        # Values that contain the separator would make different combinations look alike.
+        exact = combination_key(r.columns) if r.check_kind == UNIQUE_COMBINATION else F.lit(None).cast("string")
+        hit = F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), value.alias("bad_value"), exact.alias("exact"))
+        hits.append(F.when(cond, hit))
     exploded = df.select(F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"))
-    counted = exploded.groupBy(F.col("h.rule_id").alias("rule_id"), F.col("h.bad_value").alias("bad_value")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    counted = exploded.groupBy("h.rule_id", "h.bad_value", "h.exact").agg(F.count(F.lit(1)).alias("rows")).drop("exact")
     repeat_ids = [r.rule_id for r in rules if r.check_kind in REPEAT_KINDS]
     if repeat_ids:
         counted = counted.where(~F.col("rule_id").isin(*repeat_ids) | (F.col("rows") > 1))

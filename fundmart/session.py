@@ -10,7 +10,9 @@ Two folders come from the session, never from code:
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.fundmart.warehouse"
@@ -41,6 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the session's shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()``, but readers load only the columns
+    they need, and a lost executor costs only a new read.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of published tables."""
     root = spark.conf.get(WAREHOUSE_CONF, None)

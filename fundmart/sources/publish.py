@@ -30,12 +30,24 @@ COMMIT_SCHEMA = "table_name string, version string, path string, committed_at ti
 
 
 def publish_view(df: DataFrame, layer: str, name: str) -> str:
-    """Expose a model as the session view ``<layer>_<name>``; the view holds no data."""
+    """Expose a model as the session view ``<layer>_<name>``; the view holds no data.
+
+    Reading it recomputes the model. Spark lists a folder's files once, so
+    ``REFRESH TABLE <view>`` makes files that arrived later visible.
+    """
     view = f"{layer}_{name}"
     df.createOrReplaceTempView(view)
     return view
 
 
+def publish_table_name(spark: SparkSession, name: str, path: str) -> str:
+    """Point the catalog view ``gold_<name>`` at a stored version; a reader sees the old one or the new one."""
+    view = f"gold_{name}"
+    escaped = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{escaped}`")
+    return view
+
+
 def new_version_id() -> str:
     """Sortable, unique version id: UTC time to the microsecond plus a random suffix."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

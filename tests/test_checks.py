@@ -62,6 +62,18 @@ def test_checks_on_clean_and_broken_rows(spark):
     }
 
 
+def test_combinations_with_separators_inside_differ(spark):
+    df = spark.createDataFrame([("a|b", "c"), ("a", "b|c"), (None, "x"), ("NULL", "x"), ("r", "s"), ("r", "s")], "k string, l string")
+    rule = C.Rule(1, "m", C.UNIQUE_COMBINATION, None, columns=("k", "l"))
+    assert rows_of(C.model_violations(df, [rule])) == {(1, "r|s"): 2}
+
+
+def test_pattern_holds_for_the_whole_value(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("ax",), ("xb",)], "k string")
+    rule = C.Rule(1, "m", C.REGEX, "k", pattern="^a|b$")
+    assert rows_of(C.model_violations(df, [rule])) == {(1, "ax"): 1, (1, "xb"): 1}
+
+
 def test_column_names_match_whole_parts(spark):
     catalog = C.column_catalog(spark, {"m": ("net_valor", "valores", "valor", "data_base", "metadata")})
     got = {(r["column_name"], r["word"]) for r in C.check_column_names(catalog, ["valor", "data"]).collect()}
