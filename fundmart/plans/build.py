@@ -163,18 +163,19 @@ def quality_gated_publish(spark: SparkSession, raw_dir: str, root: str | None =
 def flagship_refresh(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Rewrite ``fund_indicators`` alone from the published upstream tables, then check it.
 
-    Reads the published dim_funds, fct_daily_quotes, fct_distributions and
-    fund_monthly_history (the stored form of the monthly metrics).  When the
+    Reads the published dim_funds, fct_daily_quotes and fct_distributions, and
+    the monthly metrics as the reports now give them.  When the
     zone has never been built, a full build runs first.  The fund_indicators
     checks are written as ``fund_indicators_checks``.
     """
     feeds = Feeds(spark, raw_dir)
     store = store_for(spark, raw_dir, root)
-    needed = ("dim_funds", "fct_daily_quotes", "fct_distributions", "fund_monthly_history")
+    needed = ("dim_funds", "fct_daily_quotes", "fct_distributions")
     if not all(store.exists(n) for n in needed):
         full_build(spark, raw_dir, root)
     upstream = {n: store.read(n) for n in needed}
-    models = Models(feeds, upstream=upstream)
+    models = Models(feeds, upstream=upstream, materialize=True)
+    upstream["monthly_metrics"] = models.monthly_metrics
     indicators = store.replace(models.fund_indicators, "fund_indicators")
     rules = [r for r in C.load_rules(feeds.quality_rules()) if r.model == "fund_indicators"]
     if rules:
