@@ -1,17 +1,13 @@
-"""What the text operators share: row keys, stored intermediate tables and word hashes."""
+"""What the text operators share: row keys and word hashes."""
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.session import checkpoint_dir
-
 # Odd 64-bit factors that mix the hashes of neighbouring words into one.
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -48,18 +44,6 @@ def with_columns(df: DataFrame, **new: Column) -> DataFrame:
     return df.select(*[F.col("row")[c].alias(c) for c in kept], *[c.alias(n) for n, c in new.items()])
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once into the session's shared checkpoint folder and read it back.
-
-    This cuts lineage like ``checkpoint()``, but columns stay apart and
-    compressed, and a lost executor costs only a new read.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def raw_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null text is empty."""
     return [b or b"" for b in texts.cast(pa.binary()).to_pylist()]

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundmart.llm.common import column, packed, raw_bytes, same_document, stored, with_columns
+from fundmart.llm.common import column, packed, raw_bytes, same_document, with_columns
+from fundmart.session import stored
 
 # Lower-cases A-Z and blanks every ASCII character but letters and digits.
 _FOLD = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))

@@ -24,8 +24,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import column, raw_bytes, stored
+from fundmart.llm.common import column, raw_bytes
 from fundmart.llm.html_extraction import best_container, host_of, main_text, parse
+from fundmart.session import stored
 
 BUCKETS = 1 << 16
 MAX_ROWS = 20_000

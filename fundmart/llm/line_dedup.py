@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import packed, same_document, stored, with_columns
+from fundmart.llm.common import packed, same_document, with_columns
+from fundmart.session import stored
 
 LINES = 3
 

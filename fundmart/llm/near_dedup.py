@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import packed, raw_bytes, same_document, shingle_hashes, stored, with_columns, word_hashes
+from fundmart.llm.common import packed, raw_bytes, same_document, shingle_hashes, with_columns, word_hashes
 from fundmart.operators.graph import min_label_components
+from fundmart.session import stored
 
 BAND_ROWS = 5
 MISSED = 1e-6  # chance that a pair at the threshold shares no band

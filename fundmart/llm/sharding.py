@@ -17,7 +17,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import packed, stored, with_columns
+from fundmart.llm.common import packed, with_columns
+from fundmart.session import stored
 
 DIGIT_BITS = 10
 DIGITS = 6  # of each of the two hashes

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundmart.llm.common import packed, raw_bytes, same_document, stored, with_columns, word_hashes
+from fundmart.llm.common import packed, raw_bytes, same_document, with_columns, word_hashes
+from fundmart.session import stored
 
 LENGTH = 50
 ANCHOR = 24  # a multiple of 8; shorter strings recur by chance too often

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import column, raw_bytes, stored
+from fundmart.llm.common import column, raw_bytes
+from fundmart.session import stored
 
 SIZES = (4, 5, 6)
 BUCKETS = 1 << 20
