@@ -34,7 +34,8 @@ def _windows(documents: DataFrame) -> DataFrame:
 
     def window(at: Column) -> Column:
         run = [F.element_at("lines", at + i) for i in range(LINES)]
-        return F.when(F.coalesce(*run).isNotNull(), F.xxhash64(*run, F.lit(LINES)))
+        # Hashing skips nulls, so blank lines need a value to keep their place in the window.
+        return F.when(F.coalesce(*run).isNotNull(), F.xxhash64(*[F.coalesce(x, F.lit(0)) for x in run], F.lit(LINES)))
 
     return (
         documents.select("id", "h", lines.alias("lines"))

@@ -65,6 +65,13 @@ def test_repeated_lines_go_and_single_ones_stay(docs):
     assert found["n_removed"].tolist() == [0, 6]
 
 
+def test_unique_paragraphs_between_blank_lines_stay(spark):
+    paragraphs = ["", "one", "two", "", "", "three", "", " ", "four", "five", "six", ""]
+    texts = [(1, "\n".join(paragraphs)), (2, "\n".join(["new", *paragraphs[:4], "end"]))]
+    found = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").toPandas()
+    assert found["text"].tolist() == [texts[0][1], "new\nend"]
+
+
 def test_repeated_bytes_match_a_search_of_all_strings(spark):
     texts = [(i, t) for i, t in enumerate([BASE, "x" * 49, "x" * 120, "y" + "x" * 60, BASE[30:300] + "é" * 40, None, LONG[:3000], LONG[100:400] + BASE[:49], BASE])]
     found = drop_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string")).toPandas().set_index("doc_id")
