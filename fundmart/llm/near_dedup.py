@@ -36,7 +36,6 @@ MISSED = 1e-6  # chance that a pair at the threshold shares no band
 MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3  # that two different smallest hashes give equal registers
 SIGMAS = 5  # by how many standard errors an estimate may fall short
-OPEN_SIGMAS = 3  # the same for the few links that a band's first comparison leaves open
 BLOCK = 500  # documents of a band compared together
 
 
@@ -82,10 +81,10 @@ def estimate(a: bytes, b: bytes) -> float:
     return max(0.0, (equal - CHANCE) / (1 - CHANCE))
 
 
-def _least(percent: int, registers: int, sigmas: float) -> float:
+def _least(percent: int, registers: int) -> float:
     """The lowest estimate that a pair at the threshold is expected to have."""
     share = percent / 100
-    return share - sigmas * math.sqrt(share * (1 - share) / registers)
+    return share - SIGMAS * math.sqrt(share * (1 - share) / registers)
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -93,7 +92,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     registers = nodes.select("node", "registers")
 
     def likely_similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = [estimate(x, y) >= _least(percent, len(x) // 2, SIGMAS) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
+        found = [estimate(x, y) >= _least(percent, len(x) // 2) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
         return pa.array(found, pa.bool_())
 
     both = pairs.join(registers.toDF("a", "registers_a"), "a").join(registers.toDF("b", "registers_b"), "b")
@@ -155,7 +154,7 @@ def _alike(numbers: pa.Array, left: pa.Array, right: pa.Array, percent: int) ->
     for number, x, y in zip(numbers.to_pylist(), left, right, strict=True):
         node_a, label_a, outside, a = block(x)
         node_b, label_b, also_outside, b = block(y)
-        least = _least(percent, a.shape[1], OPEN_SIGMAS) * (1 - CHANCE) + CHANCE
+        least = _least(percent, a.shape[1]) * (1 - CHANCE) + CHANCE
         pairs = []
         for i in np.flatnonzero(outside):
             equal = b == a[i]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,7 +16,7 @@ from fundmart.llm.common import packed
 from fundmart.llm.decontamination import find_passages, mark_contamination
 from fundmart.llm.html_extraction import extract_main_text
 from fundmart.llm.line_dedup import drop_repeated_lines
-from fundmart.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from fundmart.llm.near_dedup import _alike, drop_near_duplicates, near_duplicate_groups
 from fundmart.llm.quality_rules import score_quality
 from fundmart.llm.sharding import shard_by_bytes
 from fundmart.llm.suffix_dedup import drop_repeated_bytes, merge, transform
@@ -118,6 +119,14 @@ def test_near_copies_form_the_groups_of_all_pairs(spark):
     assert found["component_id"].sort_index().tolist() == label
 
 
+def test_open_pairs_with_a_low_estimate_are_still_confirmed():
+    registers = np.arange(240, dtype="<u2")
+    changed = np.where(registers < 185, registers, registers + 1000).astype("<u2")  # 77 % agree, as for 1 in 500 pairs at 85 %
+    main = pa.array([[{"node": 1, "label": 1, "outside": False, "registers": registers.tobytes()}]])
+    other = pa.array([[{"node": 2, "label": 2, "outside": True, "registers": changed.tobytes()}]])
+    assert _alike(pa.array([0]), other, main, 85).to_pylist() == [[{"a": 2, "b": 1}]]
+
+
 def test_one_near_copy_stays(docs):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
