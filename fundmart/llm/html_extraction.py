@@ -4,7 +4,8 @@ A page's containers are scored by how much running text they hold outside
 links. Each page votes for the path of its best container, written as tags and
 classes with numbers blanked, so that pages of one template agree. Spark adds
 up the votes per host, and every page is extracted again from the containers
-on its host's winning path; a page that has none keeps its own best container.
+on its host's winning path; a page that has clearly less text there keeps its own best
+container.
 
 Only the votes are shuffled, already summed per task. The winning paths are
 joined back by host, so a host with a third of all pages costs no more than
@@ -30,6 +31,8 @@ _TOKEN = regex.compile(
     regex.I | regex.S,
 )
 _NAMES = regex.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.I)
+_WORD = regex.compile(r"\w")
+CLEARLY_LESS = 0.95  # of the text of a page's own best container
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -47,19 +50,19 @@ CONTAINERS = frozenset("article main section div td body".split())
 
 @dataclass
 class Element:
-    """A container: its path, the blocks of text inside it, and how much of that is in links."""
+    """A container: its path and the blocks of text inside it."""
 
     path: str
     start: int
     end: int = -1
-    linked: int = 0
 
 
 @dataclass
 class Page:
-    """The text blocks of a page in order, and its containers."""
+    """The text blocks of a page in order, how much of each is running text outside links, and its containers."""
 
     blocks: list[str] = field(default_factory=list)
+    running: list[int] = field(default_factory=list)
     containers: list[Element] = field(default_factory=list)
 
 
@@ -75,15 +78,18 @@ def _name(tag: str, attributes: str) -> tuple[str, bool]:
 
 def parse(html: str) -> Page:
     """Read a page in one pass, forgiving unclosed tags; text of skipped parts is left out."""
-    page, text, at = Page(), [], 0
+    page, text, unlinked, at = Page(), [], [], 0
     stack: list[tuple[str, str, bool, Element | None]] = []
     links = 0
 
     def flush() -> None:
         block = " ".join(unescape("".join(text)).split())
-        text.clear()
         if block:
+            outside = block if len(unlinked) == len(text) else " ".join(unescape("".join(unlinked)).split())
             page.blocks.append(block)
+            page.running.append(len(outside) if _WORD.search(outside) else 0)
+        text.clear()
+        unlinked.clear()
 
     def close() -> None:
         nonlocal links
@@ -98,10 +104,8 @@ def parse(html: str) -> Page:
         if token.start() > at and not (stack and stack[-1][2]):
             piece = html[at : token.start()]
             text.append(piece)
-            if links:
-                for *_, element in stack:
-                    if element:
-                        element.linked += len(piece)
+            if not links:
+                unlinked.append(piece)
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -134,34 +138,40 @@ def parse(html: str) -> Page:
     if at < len(html) and not (stack and stack[-1][2]):
         rest = html[at:]
         text.append(rest[: rest.rfind("<")] if regex.search(r"<[/a-z!][^>]*\Z", rest, regex.I) else rest)
+        if not links:
+            unlinked.append(text[-1])
     while stack:
         close()
     flush()
     return page
 
 
+def _held(page: Page, element: Element) -> int:
+    return sum(page.running[element.start : element.end])
+
+
 def best_container(page: Page) -> Element | None:
-    """The container with most text outside links that no single inner one holds almost alone."""
-    scored = []
-    for element in page.containers:
-        held = sum(map(len, page.blocks[element.start : element.end]))
-        scored.append((max(0, held - 2 * element.linked), element))
-    most = max((s for s, _ in scored), default=0)
-    # Of containers with nearly all the text, the innermost, which comes last.
-    return next((e for s, e in reversed(scored) if s >= 0.8 * most), None) if most else None
+    """The innermost container that holds all running text outside links, but nothing inside an article element."""
+    held = [_held(page, e) for e in page.containers]
+    most = max(held, default=0)
+    # Containers with all the text lie within each other, the innermost last.
+    whole = [e for h, e in zip(held, page.containers, strict=True) if h == most]
+    article = (e for e in whole if regex.search(r"(?:^|/)article[^/]*\Z", e.path))
+    return next(article, whole[-1]) if most else None
 
 
 def main_text(page: Page, path: str | None) -> str:
-    """The blocks of the containers on ``path``, or of the best one where the page has none with text there."""
-    chosen = [e for e in page.containers if e.path == path and e.end > e.start]
-    if not chosen:
-        best = best_container(page)
-        chosen = [best] if best else []
-    blocks, at = [], 0
-    for element in chosen:
-        blocks += page.blocks[max(at, element.start) : element.end]
-        at = max(at, element.end)
-    return " ".join(blocks) if chosen else " ".join(page.blocks)
+    """The blocks of the containers on ``path``, or of the best one where the page has clearly less text there."""
+    best = best_container(page)
+    chosen, held, at = [], 0, 0
+    for element in page.containers:
+        if element.path == path and element.end > at:
+            chosen.append((max(at, element.start), element.end))
+            held += sum(page.running[slice(*chosen[-1])])
+            at = element.end
+    if best and held < CLEARLY_LESS * _held(page, best):
+        chosen = [(best.start, best.end)]
+    return " ".join(b for start, end in chosen or [(0, None)] for b in page.blocks[start:end])
 
 
 def _votes(html: pa.Array) -> pa.Array:

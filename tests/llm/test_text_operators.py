@@ -14,7 +14,7 @@ from fundmart.llm import language_id, toxicity
 from fundmart.llm.bpe import decode_tokens, encode_texts
 from fundmart.llm.common import packed
 from fundmart.llm.decontamination import find_passages, mark_contamination
-from fundmart.llm.html_extraction import extract_main_text
+from fundmart.llm.html_extraction import extract_main_text, main_text, parse
 from fundmart.llm.line_dedup import drop_repeated_lines
 from fundmart.llm.near_dedup import _alike, drop_near_duplicates, near_duplicate_groups
 from fundmart.llm.quality_rules import score_quality
@@ -188,6 +188,15 @@ def test_pages_keep_their_article_and_nothing_else(spark):
     assert found == {i: f"Title {i} {prose(i, 40)} & more Second" for i in range(5)} | {5: "", 6: ""}
 
 
+def test_titles_and_leads_beside_the_body_stay():
+    body = f"<div class=body><p>{prose(1, 90)}</p></div>"
+    for whole in ("<article><h1><a href=/>Title</a></h1><p>Lead</p>{}</article>", "<div class=post><h1>Title</h1><p>Lead</p>{}</div>"):
+        page = parse(f"<html><body><div><a href=/a>more</a> | <a href=/b>pages</a></div>{whole.format(body)}</body></html>")
+        assert main_text(page, None) == f"Title Lead {prose(1, 90)}"
+    page = parse(f"<html><body><article><div class=intro>Short</div>{body}</article></body></html>")
+    assert main_text(page, "html/body/article/div.intro") == f"Short {prose(1, 90)}"
+
+
 def test_languages_follow_text_and_then_host(spark):
     known = [("en", "the house and the garden with the tree"), ("de", "das haus und der garten mit dem baum")] * 20
     model = language_id.train(spark.createDataFrame(known, "lang string, text string"))
