@@ -12,6 +12,10 @@ are sorted and transformed on their own. Their transforms are then merged by
 refining an interleave: each pass orders all suffixes by one more byte, reading
 only the transforms, so no suffix is compared again. Suffixes that still lie
 together after 50 passes share a prefix of 50 bytes; these are the repeats.
+
+A phrase that very many documents hold in differing sentences gives one anchor
+a distinct fragment for each of them. Such crowded anchors are not merged in
+one task: their strings are dealt singly, by hash.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ SLOTS = 1 << 29
 BITS = 32768  # of one row of the bit table
 SHARD_BYTES = 1 << 16
 BUCKET_BYTES = 1 << 20
+CROWD = 10_000  # distinct fragments of one anchor that a task merges at most
 
 
 def fragments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,6 +188,17 @@ def _first_holders(table: pa.Table, names: list[str]) -> pa.Table:
     return pa.concat_tables([found, merged])
 
 
+def _first_holders_of_strings(crowded: DataFrame) -> DataFrame:
+    """The same as ``_first_holders`` for fragments of crowded anchors, string by string."""
+    starts = F.sequence(F.lit(1), F.octet_length("text") - LENGTH + 1)
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.substring(F.col("text"), at, F.lit(LENGTH))))
+    strings = stored(crowded.select("anchor", "key", "first", F.posexplode(hashes).alias("start", "string")))
+    first = strings.groupBy("anchor", "string").agg(F.min("first").alias("first"))
+    start = F.col("start").cast("long")
+    run = F.struct(start.alias("start"), (start + 1).alias("stop"), "first")
+    return strings.drop("first").join(first, ["anchor", "string"]).groupBy("anchor", "key").agg(F.collect_list(run).alias("runs"))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(id, h, spans): the byte ranges of ``documents`` (id, h, text) covered by strings of earlier ones."""
     spark = documents.sparkSession
@@ -194,12 +210,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = stored(documents.select("id", "h", "text").mapInArrow(partial(_cut, shared=shared, names=schema.names), schema))
     own = F.struct("id", "h")
     distinct = stored(found.groupBy("anchor", "key").agg(F.max("text").alias("text"), F.min(own).alias("first")))
+    crowds = stored(distinct.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"))
+    crowded = distinct.join(crowds, "anchor", "left_semi")
+    distinct = distinct.join(crowds, "anchor", "left_anti")
     size = distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket = F.pmod("anchor", F.lit(max(1, math.ceil(size / BUCKET_BYTES))))
     run = T.StructType().add("start", T.LongType()).add("stop", T.LongType()).add("first", distinct.schema["first"].dataType)
     kind = T.StructType().add("anchor", T.LongType()).add("key", T.LongType()).add("runs", T.ArrayType(run))
     holders = partial(_first_holders, names=kind.names)
-    held = stored(distinct.groupBy(bucket).applyInArrow(lambda table: holders(table), kind))
+    merged = distinct.groupBy(bucket).applyInArrow(lambda table: holders(table), kind)
+    held = stored(merged.union(_first_holders_of_strings(crowded)))
     spans = found.drop("text").join(held, ["anchor", "key"]).select("id", "h", "at", F.explode("runs").alias("run")).where(F.col("run.first") < own)
     span = F.struct((F.col("at") + F.col("run.start")).alias("start"), (F.col("at") + F.col("run.stop") + LENGTH - 1).alias("stop"))
     return spans.groupBy("id", "h").agg(F.collect_set(span).alias("spans"))

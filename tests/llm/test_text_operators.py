@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fundmart.llm import language_id, toxicity
+from fundmart.llm import language_id, suffix_dedup, toxicity
 from fundmart.llm.bpe import decode_tokens, encode_texts
 from fundmart.llm.common import packed
 from fundmart.llm.decontamination import find_passages, mark_contamination
@@ -73,8 +73,8 @@ def test_unique_paragraphs_between_blank_lines_stay(spark):
     assert found["text"].tolist() == [texts[0][1], "new\nend"]
 
 
-def test_repeated_bytes_match_a_search_of_all_strings(spark):
-    texts = [(i, t) for i, t in enumerate([BASE, "x" * 49, "x" * 120, "y" + "x" * 60, BASE[30:300] + "é" * 40, None, LONG[:3000], LONG[100:400] + BASE[:49], BASE])]
+def check_repeated_bytes(spark, texts: list[tuple[int, str | None]]) -> None:
+    """Compare what is removed with a search of all strings."""
     found = drop_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string")).toPandas().set_index("doc_id")
     seen: set[bytes] = set()
     for i, text in texts:
@@ -89,6 +89,26 @@ def test_repeated_bytes_match_a_search_of_all_strings(spark):
         assert found.n_spans[i] == np.sum(covered & ~np.append(False, covered[:-1]))
 
 
+def test_repeated_bytes_match_a_search_of_all_strings(spark):
+    texts = [(i, t) for i, t in enumerate([BASE, "x" * 49, "x" * 120, "y" + "x" * 60, BASE[30:300] + "é" * 40, None, LONG[:3000], LONG[100:400] + BASE[:49], BASE])]
+    check_repeated_bytes(spark, texts)
+
+
+def test_a_phrase_in_many_sentences_is_not_merged_in_one_task(spark, monkeypatch):
+    merge_bucket = suffix_dedup._first_holders
+
+    def bounded(table, names):
+        anchors = table.column("anchor").to_pylist()
+        assert max(map(anchors.count, anchors)) <= 3
+        return merge_bucket(table, names)
+
+    monkeypatch.setattr(suffix_dedup, "CROWD", 3, raising=False)
+    monkeypatch.setattr(suffix_dedup, "_first_holders", bounded)
+    phrase = "a phrase of forty bytes in many sentences"
+    texts = [(i, prose(i, 12) + phrase + prose(i + 50, 12)) for i in range(12)] + [(12, "new " + prose(3, 12)[-20:] + phrase + "!")]
+    check_repeated_bytes(spark, texts)
+
+
 def test_merged_transforms_group_equal_prefixes():
     shards = [[b"banana", b"bandana"], [b"ananas", b"canal"]]
     parts = [transform(s) for s in shards]
