@@ -230,8 +230,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
+    """Keep one document, that of the smallest id, of each group of near duplicates.
+
+    Of rows that repeat both id and text, one stays.
+    """
     dropped = near_duplicate_groups(docs, id_col, text_col, size, percent).where(~F.col("kept"))
     dropped = stored(dropped.select("id", "h"))
     documents = packed(docs, id_col, text_col).select("row", "id", "h")
-    return with_columns(documents.join(dropped, same_document(documents, dropped), "left_anti"))
+    kept = documents.join(dropped, same_document(documents, dropped), "left_anti")
+    return with_columns(kept.dropDuplicates(["id", "h"]))

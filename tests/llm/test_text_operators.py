@@ -153,6 +153,12 @@ def test_one_near_copy_stays(docs):
     assert sum(t is not None and t.startswith(BASE[:20]) for (t,) in kept.select("text").collect()) < 4
 
 
+def test_repeated_rows_of_the_smallest_id_stay_once(spark):
+    rows = [(1, BASE), (1, BASE), (2, BASE + " more"), (3, LONG), (3, LONG), (3, BASE[:90])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted({rows[0], rows[3], rows[5]})
+
+
 def test_benchmark_phrases_exact_and_near(spark):
     item = prose(3, 12).split()
     texts = [(1, "start " + " ".join(item).upper() + " end"), (2, " ".join(item[:5] + ["inserted"] + item[5:])), (3, " ".join(reversed(item)))]
