@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmart.llm import language_id
+from fundmart.llm import byte_bpe, language_id
 from fundmart.llm.bpe import token_digests
 from fundmart.llm.decontamination import mark_contamination
 from fundmart.llm.html_extraction import extract_main_text
@@ -85,3 +85,10 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of earlier ones, with a digest of the rest."""
     cut = drop_repeated_bytes(_read(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many byte-level tokens every document has, with digests of the ids and of the bytes they decode to."""
+    encoded = byte_bpe.token_digests(_read(spark, folder, "documents").select("doc_id", "text"))
+    digests = F.col("encoded.ids").alias("ids_sha256"), F.col("encoded.decoded").alias("decoded_sha256")
+    return encoded.select("doc_id", "encoded.n_tokens", *digests)
