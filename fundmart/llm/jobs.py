@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundmart.llm import byte_bpe, language_id
 from fundmart.llm.bpe import token_digests
+from fundmart.llm.collocations import mine_collocations
 from fundmart.llm.decontamination import mark_contamination
 from fundmart.llm.html_extraction import extract_main_text
 from fundmart.llm.line_dedup import drop_repeated_lines
@@ -92,3 +93,8 @@ def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     encoded = byte_bpe.token_digests(_read(spark, folder, "documents").select("doc_id", "text"))
     digests = F.col("encoded.ids").alias("ids_sha256"), F.col("encoded.decoded").alias("decoded_sha256")
     return encoded.select("doc_id", "encoded.n_tokens", *digests)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words come together most beyond chance, of those that come 100 times."""
+    return mine_collocations(_read(spark, folder, "documents"), threshold=100, kept=2000)
