@@ -6,6 +6,8 @@ be placed in a ``select`` and stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,16 +90,32 @@ def exact_quotient(num: Column, den: Column, *, nonzero_num: bool = False) -> Co
     """Decimal quotient rounded half up to 12 places, as ``decimal(38,12)``.
 
     NULL when either side is NULL, when the denominator is 0, and with
-    ``nonzero_num`` also when the numerator is 0.  Operands below 1e16 are
-    narrowed to ``decimal(26,10)`` first so that Spark keeps 12 fractional
-    digits; larger ones are divided at full width, which keeps 6.
+    ``nonzero_num`` also when the numerator is 0.  Spark's own division keeps
+    only 6 places of such wide numbers.  So the whole part is divided first,
+    then six places of its remainder, then six more, each of which is exact.
+    Numbers and quotients beyond 1e20 may keep 6 places only.
     """
-    narrow, full = "decimal(26,10)", "decimal(38,10)"
+    whole, six = "decimal(37,10)", F.lit(1_000_000).cast("decimal(7,0)")
+    divisor = F.abs(den).try_cast("decimal(30,10)")
+
+    def divided(dividend: Column) -> tuple[Column, Column]:
+        """Whole quotient and remainder."""
+        rest = (dividend % divisor).try_cast("decimal(30,10)")
+        return F.try_divide(dividend - rest, divisor), rest
+
+    units, rest = divided(F.abs(num).try_cast(whole))
+    millionths, rest = divided((rest * six).try_cast(whole))
+    last, rest = divided((rest * six).try_cast(whole))
+    last = last + F.when(rest * F.lit(2) >= divisor, F.lit(1)).otherwise(F.lit(0))
+    # A sum keeps its last place only if its type has room for one more digit in front.
+    parts = (units, 1, "decimal(37,12)"), (millionths, "1e-6", "decimal(14,12)"), (last, "1e-12", "decimal(14,12)")
+    units, millionths, last = ((n.try_cast("decimal(25,0)") * F.lit(Decimal(unit))).try_cast(kind) for n, unit, kind in parts)
+    exact = units + (millionths + last)
+    signed = F.when((num < 0) != (den < 0), -exact).otherwise(exact)
     guard = den != 0
     if nonzero_num:
         guard = guard & (num != 0)
-    quotients = [F.try_divide(num.try_cast(t), den.try_cast(t)).try_cast("decimal(38,12)") for t in (narrow, full)]
-    return F.when(guard, F.coalesce(*quotients))
+    return F.when(guard, F.coalesce(signed.try_cast("decimal(38,12)"), F.try_divide(num, den).try_cast("decimal(38,12)")))
 
 
 def text_or_empty(c: Column) -> Column:

@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 DECIMAL = "decimal(38,10)"
 
 # Accepted date layouts, as regular expressions guarding a strict parse.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?$"
-_US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_MON_DATE = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)?\z"
+_US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_MON_DATE = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
 
 # Words a flag may take; anything else means true.
 TRUE_WORDS = ("true", "1", "on", "yes")
@@ -78,14 +78,14 @@ def _decimal(text: str, dtype: str) -> str:
 
 def _date(text: str) -> str:
     return (
-        f"CASE WHEN {text} RLIKE '{_ISO_DATE}' THEN try_to_date(substring({text}, 1, 10), 'yyyy-MM-dd') "
-        f"WHEN {text} RLIKE '{_US_DATE}' THEN try_to_date({text}, 'MM/dd/yyyy') "
-        f"WHEN {text} RLIKE '{_MON_DATE}' THEN try_to_date({text}, 'dd-MMM-yyyy') END"
+        f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_to_date(substring({text}, 1, 10), 'yyyy-MM-dd') "
+        f"WHEN {text} RLIKE r'{_US_DATE}' THEN try_to_date({text}, 'MM/dd/yyyy') "
+        f"WHEN {text} RLIKE r'{_MON_DATE}' THEN try_to_date({text}, 'dd-MMM-yyyy') END"
     )
 
 
 def _timestamp(text: str) -> str:
-    return f"CASE WHEN {text} RLIKE '{_TIMESTAMP}' THEN try_cast({text} AS timestamp_ntz) END"
+    return f"CASE WHEN {text} RLIKE r'{_TIMESTAMP}' THEN try_cast({text} AS timestamp_ntz) END"
 
 
 def value_text(doc: str, key: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.operators.graph import identity_clusters
-from fundmart.plans import build, diagnostics, incremental, models
+from fundmart.plans import build, diagnostics, incremental, models, nightly
 from fundmart.plans.models import Models
 from fundmart.quality import checks as C
 from fundmart.quality.suite import kind_report, run_suite, suite_report
@@ -368,6 +368,11 @@ def flagship_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build.flagship_refresh(spark, raw_dir)
 
 
+def nightly_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bring the six gold tables up to date with newly loaded raw rows; one row of changes per table."""
+    return nightly.nightly_refresh(spark, raw_dir)
+
+
 def layer_view_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Register the eleven bronze and silver views; one row per view."""
     return build.layer_view_publish(spark, raw_dir)

@@ -11,9 +11,11 @@ The check suite then runs over the read-back tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from fundmart.plans.models import BRONZE_MODELS, GOLD_MODELS, MODEL_COLUMNS, SIL
 from fundmart.quality import checks as C
 from fundmart.quality.suite import run_suite, suite_report
 from fundmart.session import warehouse_dir
-from fundmart.sources.publish import TableStore, publish_table_name, publish_view
-from fundmart.sources.raw import Feeds
+from fundmart.sources.publish import TableStore, publish_view
+from fundmart.sources.raw import QUOTES, Feeds
 
 BUILD_SUMMARY_SCHEMA = "model string, layer string, materialization string, rows bigint"
 GATE_SCHEMA = "model string, failed_rules bigint, written boolean"
@@ -45,7 +47,16 @@ def store_for(spark: SparkSession, raw_dir: str, root: str | None = None) -> Tab
     base = root or warehouse_dir(spark)
     tag = os.path.basename(os.path.normpath(raw_dir)) or "zone"
     digest = hashlib.sha1(os.path.normpath(raw_dir).encode()).hexdigest()[:10]
-    return TableStore(spark, f"{base.rstrip('/')}/{tag}-{digest}")
+    return TableStore(spark, f"{base.rstrip('/')}/{tag}-{digest}", sql_names=GOLD_MODELS)
+
+
+def loaded_until(feeds: Feeds, tables: tuple[str, ...], since: dt.datetime | None = None) -> dt.datetime | None:
+    """Just after the newest load time of these feeds; None if nothing was loaded from ``since`` on."""
+    newest = [feeds.raw(t).agg(F.max("loaded_at").alias("loaded_at")) for t in tables]
+    row = reduce(DataFrame.unionByName, newest).agg(F.max("loaded_at")).first()
+    if row[0] is None or (since is not None and row[0] < since):
+        return None
+    return row[0] + dt.timedelta(microseconds=1)
 
 
 def publish_layer_views(models: Models) -> list[tuple[str, int]]:
@@ -76,30 +87,26 @@ def build_gold(feeds: Feeds, store: TableStore, commit: bool = True) -> BuildRes
     With ``commit=False`` the versions are written but not made current, so a
     caller can check them before publishing (see :func:`quality_gated_publish`).
     """
-    spark = feeds.spark
     published: dict[str, DataFrame] = {}
     staged = {}
     base = Models(feeds, materialize=True)
+    quotes_until = loaded_until(feeds, (QUOTES,))
     for name in GOLD_ORDER:
         models = Models(feeds, upstream={**_shared(base), **published})
         df = models.model(name)
         version = store.stage(df, name)
         if commit:
-            store.commit(version)
+            # Later merges of quotes go on from here.
+            store.commit(version, watermark=quotes_until if name == "fct_daily_quotes" else None)
         staged[name] = version
-        published[name] = spark.read.parquet(version.path)
+        published[name] = store.open(version)
     return BuildResult(Models(feeds, upstream={**_shared(base), **published}), published, staged)
 
 
-def publish_gold_names(built: BuildResult) -> list[str]:
-    """Make each newly committed gold table readable in SQL as ``gold_<name>``."""
-    return [publish_table_name(df.sparkSession, name, built.staged[name].path) for name, df in built.published.items()]
-
-
 def gold_table_publish(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the six gold tables and publish them under SQL names; returns (table_name, columns, rows)."""
-    built = build_gold(Feeds(spark, raw_dir), store_for(spark, raw_dir, root))
-    tables = [(name, spark.table(name)) for name in publish_gold_names(built)]
+    build_gold(Feeds(spark, raw_dir), store_for(spark, raw_dir, root))
+    tables = [(f"gold_{name}", spark.table(f"gold_{name}")) for name in GOLD_ORDER]
     rows = [(name, len(table.columns), table.count()) for name, table in tables]
     return spark.createDataFrame(rows, "table_name string, columns int, rows bigint")
 
@@ -118,7 +125,6 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None) -> Da
     store = store_for(spark, raw_dir, root)
     publish_layer_views(Models(feeds))
     built = build_gold(feeds, store)
-    publish_gold_names(built)
     final = built.models
     rules = C.load_rules(feeds.quality_rules())
     store.replace(suite_report(run_suite(final, rules)), CHECK_REPORT_TABLE)

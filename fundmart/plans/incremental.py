@@ -1,19 +1,25 @@
 """Incremental maintenance of published tables from newly loaded raw rows.
 
 Raw rows are consumed in ``loaded_at`` order, one window of load time per
-batch.  Each batch is typed once, and only that batch is parsed; it is merged
-into small *state tables* that hold what later batches need:
+batch.  Each batch is typed once, and only that batch is parsed.
+
+Daily quotes are merged straight into their published table, year by year: a
+batch rewrites only the years it has bars of.  Other tables depend on rows of
+several feeds, so each batch is merged into *state tables* that hold what later
+batches need:
 
 * the current fund records (a top-1 per cnpj, merged by rank),
 * the best bar per (ticker, date) (merged by the bar version order),
 * the staged distributions, splits, former tickers and reports (appended).
 
-The output table is then derived from the states and written as a new
-version.  States and output are committed with the batch's upper load-time
-bound as watermark, so a restarted job takes each state as of the output's
-last watermark and resumes with the next batch: no row is lost or applied
-twice, whatever the batch sizes.  Late rows (loaded long after their event)
-simply arrive in a later batch and revise what they touch.
+Once all batches are merged, the output is derived from the states and
+published.  Readers thus never see a table that covers only some batches.
+Every commit carries the load time it covers, so a restarted job resumes with
+the next batch: no row is lost or applied twice, whatever the batch sizes.  A
+table that a full build published, or none, has no states yet; they
+are then filled from the first raw row on while the table stays as it is.  Late
+rows (loaded long after their event) simply arrive in a later batch and
+revise what they touch.
 """
 
 from __future__ import annotations
@@ -29,36 +35,33 @@ from fundmart.plans import models as M
 from fundmart.plans import staging as S
 from fundmart.plans.build import store_for
 from fundmart.sources import raw as R
-from fundmart.sources.publish import TableStore
+from fundmart.sources.publish import TableStore, Version
 
 
 @dataclass(frozen=True)
 class StateSpec:
     feeds: tuple[str, ...]
     new_rows: Callable[[M.Models], DataFrame]
-    combine: Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def _append(base: DataFrame, new: DataFrame) -> DataFrame:
-    return base.unionByName(new)
+    stage: Callable[[TableStore, DataFrame, str, Version | None], Version] = TableStore.stage_append
 
 
-def _merge_funds(base: DataFrame, new: DataFrame) -> DataFrame:
-    return M.current_funds(base.unionByName(new))
+def _stage_funds(store: TableStore, new: DataFrame, name: str, base: Version | None) -> Version:
+    return store.stage(M.current_funds(store.open(base).unionByName(new)) if base else new, name)
 
 
-def _merge_quotes(base: DataFrame, new: DataFrame) -> DataFrame:
-    return S.dedup_quote_versions(base.unionByName(new)).select(*S.STG_QUOTES_COLUMNS)
+def stage_quotes(store: TableStore, new: DataFrame, name: str, base: Version | None) -> Version:
+    """Bars merged by rank into those years of a table of bars that they fall in."""
+    return store.stage_merge(new, name, base, F.year("date"), lambda bars: S.dedup_quote_versions(bars).select(*new.columns))
 
 
 STATES: dict[str, StateSpec] = {
-    "current_funds": StateSpec((R.FUNDS,), lambda m: m.current_funds, _merge_funds),
-    "stg_ticker_history": StateSpec((R.TICKER_HISTORY,), lambda m: m.stg_ticker_history, _append),
-    "stg_quotes": StateSpec((R.QUOTES,), lambda m: m.stg_quotes, _merge_quotes),
-    "stg_distributions": StateSpec((R.DISTRIBUTIONS,), lambda m: m.stg_distributions, _append),
-    "stg_splits": StateSpec((R.SPLITS,), lambda m: m.stg_splits, _append),
-    "stg_monthly_reports": StateSpec((R.FII_MONTHLY, R.FIAGRO_MONTHLY), lambda m: m.stg_monthly_reports, _append),
-    "stg_quarterly_reports": StateSpec((R.FII_QUARTERLY,), lambda m: m.stg_quarterly_reports, _append),
+    "current_funds": StateSpec((R.FUNDS,), lambda m: m.current_funds, _stage_funds),
+    "stg_ticker_history": StateSpec((R.TICKER_HISTORY,), lambda m: m.stg_ticker_history),
+    "stg_quotes": StateSpec((R.QUOTES,), lambda m: m.stg_quotes, stage_quotes),
+    "stg_distributions": StateSpec((R.DISTRIBUTIONS,), lambda m: m.stg_distributions),
+    "stg_splits": StateSpec((R.SPLITS,), lambda m: m.stg_splits),
+    "stg_monthly_reports": StateSpec((R.FII_MONTHLY, R.FIAGRO_MONTHLY), lambda m: m.stg_monthly_reports),
+    "stg_quarterly_reports": StateSpec((R.FII_QUARTERLY,), lambda m: m.stg_quarterly_reports),
 }
 
 
@@ -102,22 +105,30 @@ def run_incremental(
     batches: int = 4,
     store: TableStore | None = None,
 ) -> DataFrame:
-    """Merge the raw rows loaded since the output's watermark, batch by batch; returns the output table."""
+    """Merge the raw rows loaded since the last run into the states, then publish the output derived from them."""
     feeds = R.Feeds(spark, raw_dir)
     store = store or store_for(spark, raw_dir)
-    current = store.current(output)
-    watermark = current.watermark if current is not None else None
     tables = tuple(dict.fromkeys(t for s in states for t in STATES[s].feeds))
-    bases = states_as_of(store, output, states, watermark)
+    marks = [v.watermark if (v := store.current(state_table(output, s))) else None for s in states]
+    covered = None if None in marks else min(marks)
+    held = states_as_of(store, output, states, covered)
+    for hi in batch_bounds(feeds, tables, covered, batches):
+        held = fold_batch(store, output, states, M.Models(window_feeds(feeds, covered, hi)), held, hi)
+        covered = hi
+    current = store.current(output)
+    if current is not None and covered is not None and current.watermark == covered:
+        return store.open(current)
+    upstream = {s: store.open(v) for s, v in held.items() if v is not None}
+    return store.replace(derive(M.Models(feeds, upstream=upstream)), output, watermark=covered)
+
 
-    lo = watermark
-    result = spark.read.parquet(current.path) if current is not None and watermark is not None else None
-    for hi in batch_bounds(feeds, tables, watermark, batches):
-        result = apply_batch(store, output, states, derive, M.Models(window_feeds(feeds, lo, hi)), bases, hi)
-        lo = hi
-    if result is None:
-        result = store.read(output)
-    return result
+def fold_batch(
+    store: TableStore, output: str, states: tuple[str, ...], batch: M.Models, held: dict[str, Version | None], watermark: dt.datetime
+) -> dict[str, Version | None]:
+    """Fold one batch into the states as ``held`` gives them; each is committed at ``watermark``."""
+    return {
+        s: store.commit(STATES[s].stage(store, STATES[s].new_rows(batch), state_table(output, s), held.get(s)), watermark) for s in states
+    }
 
 
 def apply_batch(
@@ -126,37 +137,31 @@ def apply_batch(
     states: tuple[str, ...],
     derive: Callable[[M.Models], DataFrame],
     batch: M.Models,
-    bases: dict[str, DataFrame | None],
+    held: dict[str, Version | None],
     watermark: dt.datetime,
 ) -> DataFrame:
-    """Fold one batch into the state tables, derive the output, commit all at ``watermark``.
-
-    ``bases`` holds each state as of the previous batch (None before the
-    first) and is updated in place.
-    """
-    merged: dict[str, DataFrame] = {}
-    for s in states:
-        spec = STATES[s]
-        new = spec.new_rows(batch)
-        base = bases.get(s)
-        base = base if base is not None else new.limit(0)
-        merged[s] = store.replace(spec.combine(base, new), state_table(output, s), watermark=watermark)
-    bases.update(merged)
-    return store.replace(derive(M.Models(batch.feeds, upstream=merged)), output, watermark=watermark)
-
-
-def states_as_of(store: TableStore, output: str, states: tuple[str, ...], watermark: dt.datetime | None) -> dict[str, DataFrame | None]:
-    """Each state table as committed with the output at ``watermark`` (None if there is none)."""
-    out: dict[str, DataFrame | None] = {}
-    for s in states:
-        v = store.at(state_table(output, s), watermark)
-        out[s] = store.spark.read.parquet(v.path) if v is not None else None
-    return out
-
-
-def daily_quotes_upsert(spark: SparkSession, raw_dir: str, batches: int = 4) -> DataFrame:
-    """Keep the published ``fct_daily_quotes`` current by merging newly loaded bars by rank."""
-    return run_incremental(spark, raw_dir, "fct_daily_quotes", ("stg_quotes",), lambda m: m.fct_daily_quotes, batches)
+    """Fold one batch into the states and publish the output as of this batch."""
+    merged = fold_batch(store, output, states, batch, held, watermark)
+    upstream = {s: store.open(v) for s, v in merged.items()}
+    return store.replace(derive(M.Models(batch.feeds, upstream=upstream)), output, watermark=watermark)
+
+
+def states_as_of(store: TableStore, output: str, states: tuple[str, ...], watermark: dt.datetime | None) -> dict[str, Version | None]:
+    """Each state table as it was once all of them covered ``watermark`` (None if there is none)."""
+    return {s: store.at(state_table(output, s), watermark) for s in states}
+
+
+def daily_quotes_upsert(spark: SparkSession, raw_dir: str, batches: int = 4, store: TableStore | None = None) -> DataFrame:
+    """Merge newly loaded bars by rank into the published ``fct_daily_quotes``, rewriting only the years they fall in."""
+    feeds, name = R.Feeds(spark, raw_dir), "fct_daily_quotes"
+    store = store or store_for(spark, raw_dir)
+    current = store.current(name)
+    covered = current.watermark if current else None
+    for hi in batch_bounds(feeds, (R.QUOTES,), covered, batches):
+        bars = M.Models(window_feeds(feeds, covered, hi)).fct_daily_quotes
+        current = store.commit(stage_quotes(store, bars, name, current), hi, after=current)
+        covered = hi
+    return store.open(current) if current else store.replace(M.Models(feeds).fct_daily_quotes, name)
 
 
 def dim_funds_upsert(spark: SparkSession, raw_dir: str, batches: int = 4) -> DataFrame:

@@ -154,7 +154,7 @@ def monthly_versions(fii_docs: DataFrame, fiagro_docs: DataFrame) -> DataFrame:
         "*",
         report_status_ok("doc").alias("status_ok"),
         N.month_start(F.col("reference_date")).alias("month_start"),
-        F.coalesce(F.col("reported_book_value").cast("decimal(38,12)"), derived_bv).alias("book_value_per_share"),
+        F.coalesce(F.col("reported_book_value").try_cast("decimal(38,12)"), derived_bv).alias("book_value_per_share"),
     ).drop("doc")
 
 

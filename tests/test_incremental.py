@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundmart.plans import incremental
 from fundmart.plans.models import Models
 from fundmart.sources import raw as R
-from fundmart.sources.publish import TableStore
+from fundmart.sources.publish import StaleVersion, TableStore
 from fundmart.sources.raw import Feeds
 from fundmart.streaming import keyed
 
@@ -51,7 +51,7 @@ def batch(spark, odd):
 @pytest.mark.parametrize("batches", [1, 3])
 def test_quotes_and_funds_upserts_match_rebuild(spark, odd, batch, tmp_path, batches):
     store = TableStore(spark, str(tmp_path / "wh"))
-    quotes = incremental.run_incremental(spark, odd, "fct_daily_quotes", ("stg_quotes",), lambda m: m.fct_daily_quotes, batches, store)
+    quotes = incremental.daily_quotes_upsert(spark, odd, batches, store)
     same_rows(quotes, batch.fct_daily_quotes)
     dims = incremental.run_incremental(spark, odd, "dim_funds", ("current_funds",), lambda m: m.dim_funds, batches, store)
     same_rows(dims, batch.dim_funds)
@@ -75,6 +75,30 @@ def test_distribution_and_history_upserts_match_rebuild_and_resume(spark, odd, b
     same_rows(dist, batch.fct_distributions)
 
 
+def test_no_version_loses_rows_and_untouched_years_stay(spark, odd, batch, tmp_path):
+    """A table that a full build published is merged into, never begun again."""
+    store = TableStore(spark, str(tmp_path / "wh"))
+    whole = store.replace(batch.fct_daily_quotes, "fct_daily_quotes").count()
+    incremental.daily_quotes_upsert(spark, odd, 3, store)
+    dims = store.replace(batch.dim_funds, "dim_funds").count()
+    incremental.run_incremental(spark, odd, "dim_funds", ("current_funds",), lambda m: m.dim_funds, 3, store)
+    for name, rows in (("fct_daily_quotes", whole), ("dim_funds", dims)):
+        versions = [r["version"] for r in store._log(name).orderBy("version").collect()]
+        assert len(versions) > 1
+        for r in store._log(name).collect():
+            paths = r["parts"].values() if r["parts"] else [r["path"]]
+            assert spark.read.parquet(*paths).count() == rows
+    before = store.current("fct_daily_quotes")
+    bar = batch.fct_daily_quotes.where("year(date) = 2020").limit(1).withColumn("updated_at", F.lit("2030-01-01").cast("timestamp_ntz"))
+    after = incremental.stage_quotes(store, bar, "fct_daily_quotes", before)
+    assert set(after.parts) == set(before.parts)
+    assert {year for year in after.parts if after.parts[year] != before.parts[year]} == {"2020"}
+    assert store.open(after).count() == whole
+    store.commit(after, after=before)
+    with pytest.raises(StaleVersion):
+        store.commit(incremental.stage_quotes(store, bar, "fct_daily_quotes", before), after=before)
+
+
 @pytest.fixture(scope="module")
 def arrivals(spark, odd, tmp_path_factory):
     """The odd zone with every feed split into arrival files, oldest first."""
