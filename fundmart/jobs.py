@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.operators.graph import identity_clusters
-from fundmart.plans import build, diagnostics, incremental, models, nightly
+from fundmart.plans import build, diagnostics, history, incremental, models, nightly
 from fundmart.plans.models import Models
 from fundmart.quality import checks as C
 from fundmart.quality.suite import kind_report, run_suite, suite_report
+from fundmart.session import stored
 from fundmart.sources.publish import publish_view
-from fundmart.sources.raw import Feeds
+from fundmart.sources.raw import FUNDS, Feeds
 from fundmart.streaming import keyed
 
 
@@ -222,6 +223,28 @@ def bar_repair_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _models(spark, raw_dir).bar_repair_changes
 
 
+def fund_master_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each fund was called, and who ran it, from when to when; written as a table."""
+    periods = history.fund_master_history(Feeds(spark, raw_dir).raw(FUNDS))
+    return build.store_for(spark, raw_dir).replace(periods, "fund_master_history")
+
+
+def fund_total_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly total return of every fund from price change, splits and distributions together."""
+    m = _models(spark, raw_dir)
+    closes = stored(history.fund_month_closes(m.current_funds, m.ticker_alias_map, m.stg_quotes))
+    return history.fund_total_returns(closes, m.matched_distributions, m.stg_splits)
+
+
+def fund_indicators_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Close, price to book and trailing yield of every fund at each month's end, as they stood then."""
+    m = _models(spark, raw_dir)
+    month_last = stored(m.month_last_quotes)
+    return history.fund_indicators_history(
+        m.dim_funds, m.ticker_alias_map, month_last, m.monthly_reports, m.matched_distributions, m.stg_splits
+    )
+
+
 def approx_quoted_tickers_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct tickers quoted per calendar month (HyperLogLog++, 1% standard error)."""
     q = _models(spark, raw_dir).stg_quotes
