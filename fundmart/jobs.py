@@ -24,8 +24,8 @@ from fundmart.sources.raw import FUNDS, Feeds
 from fundmart.streaming import keyed
 
 
-def _models(spark: SparkSession, raw_dir: str) -> Models:
-    return Models(Feeds(spark, raw_dir), materialize=True)
+def _models(spark: SparkSession, raw_dir: str, *answers: str) -> Models:
+    return Models(Feeds(spark, raw_dir), materialize=True, answers=answers)
 
 
 def _bronze(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _bronze(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 def _silver(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """The model from stored inputs; the view of the same name holds no data and recomputes it when read."""
     publish_view(Models(Feeds(spark, raw_dir)).model(name), "silver", name)
-    return _models(spark, raw_dir).model(name)
+    return _models(spark, raw_dir, name).model(name)
 
 
 def _gold(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -239,9 +239,8 @@ def fund_total_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fund_indicators_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Close, price to book and trailing yield of every fund at each month's end, as they stood then."""
     m = _models(spark, raw_dir)
-    month_last = stored(m.month_last_quotes)
     return history.fund_indicators_history(
-        m.dim_funds, m.ticker_alias_map, month_last, m.monthly_reports, m.matched_distributions, m.stg_splits
+        m.dim_funds, m.ticker_alias_map, m.month_quotes, m.monthly_reports, m.matched_distributions, m.stg_splits
     )
 
 

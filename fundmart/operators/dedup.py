@@ -6,8 +6,7 @@ final one after it, so a key re-published millions of times is cut down to at
 most one row per map task before any data moves; a hot key never gathers its
 raw versions in a single task.
 
-``latest_by`` is the aggregate form for "the row with the greatest X per key"
-when X is unique within the key; its aggregate combines map-side.
+``latest_by`` is the short form for "the row with the greatest X per key".
 """
 
 from __future__ import annotations
@@ -38,15 +37,9 @@ def latest_by(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Se
     """For each key, the values of the row with the greatest ``order_col``.
 
     ``order_col`` must be unique within a key (a date per ticker, a month per
-    fund).  The greatest value per key is a hash aggregate that combines
-    map-side, so a key holding a large share of the rows is reduced before the
-    shuffle; the row itself is then fetched with an equi-join on (keys,
-    order_col).  The per-key table is small, and adaptive execution
-    broadcasts it when its measured size allows, so the large side is read
-    once and never sorted.
+    fund) and not null.  The rows are read once, and each map task passes on one of a key.
     """
-    last = df.groupBy(*keys).agg(F.max(order_col).alias(order_col))
-    return df.select(*keys, order_col, *value_cols).join(last, [*keys, order_col])
+    return latest_record_dedup(df.select(*keys, order_col, *value_cols), keys, [F.col(order_col).desc()])
 
 
 def newest_first(*cols: str) -> list[Column]:

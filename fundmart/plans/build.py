@@ -112,7 +112,9 @@ def gold_table_publish(spark: SparkSession, raw_dir: str, root: str | None = Non
 
 
 def model_row_counts(models: Models, names) -> dict[str, int]:
-    return {name: models.model(name).count() for name in names}
+    """Rows of each model, all counted in one job."""
+    counts = [models.model(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows") for name in names]
+    return dict(map(tuple, reduce(DataFrame.unionByName, counts).collect()))
 
 
 def full_build(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
@@ -129,14 +131,9 @@ def full_build(spark: SparkSession, raw_dir: str, root: str | None = None) -> Da
     rules = C.load_rules(feeds.quality_rules())
     store.replace(suite_report(run_suite(final, rules)), CHECK_REPORT_TABLE)
 
-    rows = []
-    for layer, materialization, names in (
-        ("bronze", "view", BRONZE_MODELS),
-        ("silver", "view", SILVER_MODELS),
-        ("gold", "table", GOLD_MODELS),
-    ):
-        for name, n in model_row_counts(final, names).items():
-            rows.append((name, layer, materialization, n))
+    counts = model_row_counts(final, BRONZE_MODELS + SILVER_MODELS + GOLD_MODELS)
+    layers = (("bronze", "view", BRONZE_MODELS), ("silver", "view", SILVER_MODELS), ("gold", "table", GOLD_MODELS))
+    rows = [(name, layer, kind, counts[name]) for layer, kind, names in layers for name in names]
     return spark.createDataFrame(rows, BUILD_SUMMARY_SCHEMA)
 
 

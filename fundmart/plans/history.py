@@ -49,7 +49,7 @@ def fund_master_history(raw_funds: DataFrame) -> DataFrame:
 
 def fund_month_closes(current: DataFrame, aliases: DataFrame, stg_quotes: DataFrame) -> DataFrame:
     """(cnpj, month, quote_date, close_price): each fund's last positive close of a month, its current ticker first."""
-    month_last = asof.month_last_quotes(stg_quotes.where("close_price > 0"))
+    month_last = asof.month_last_quotes(asof.month_quotes(stg_quotes.where("close_price > 0")))
     known = best_alias_priority(aliases.join(current.select("cnpj"), "cnpj", "left_semi"))
     order = [F.col("ticker_priority").asc(), F.col("quote_date").desc(), F.col("ticker").asc()]
     return latest_record_dedup(known.join(month_last, "ticker"), ["cnpj", "month"], order).select("cnpj", "month", "quote_date", "close_price")
@@ -132,7 +132,7 @@ def trailing_distributions_as_of(anchors: DataFrame, distributions: DataFrame, s
 
 
 def fund_indicators_history(
-    dim: DataFrame, aliases: DataFrame, month_last: DataFrame, metrics: DataFrame, distributions: DataFrame, splits: DataFrame
+    dim: DataFrame, aliases: DataFrame, months: DataFrame, metrics: DataFrame, distributions: DataFrame, splits: DataFrame
 ) -> DataFrame:
     """Each fund's close, price to book and trailing yield at the end of every month, as they stood then.
 
@@ -141,18 +141,16 @@ def fund_indicators_history(
     """
     funds = dim.select("cnpj", "ticker")
     reported = metrics.where(F.col("cnpj").isNotNull()).select("cnpj", F.col("month_start").alias("month"), "book_value_per_share")
-    quoted = aliases.select("cnpj", "ticker").distinct().join(month_last.select("ticker", "month"), "ticker").select("cnpj", "month")
-    months = reported.select("cnpj", "month").unionByName(quoted).distinct().join(funds, "cnpj")
+    quoted = aliases.select("cnpj", "ticker").distinct().join(months.select("ticker", "month"), "ticker").select("cnpj", "month")
+    ends = reported.select("cnpj", "month").unionByName(quoted).distinct().join(funds, "cnpj")
 
     report = F.when(F.col("reported"), F.struct(F.col("month").alias("latest_month_start"), "book_value_per_share"))
     so_far = Window.partitionBy("cnpj").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    rows = months.join(reported.withColumn("reported", F.lit(True)), ["cnpj", "month"], "left").select(
+    rows = ends.join(reported.withColumn("reported", F.lit(True)), ["cnpj", "month"], "left").select(
         "cnpj", "ticker", F.last_day("month").alias("month_end"), F.last(report, ignorenulls=True).over(so_far).alias("report")
     )
 
-    # A month's last close is all that its end needs of the daily quotes.
-    closes = month_last.select("ticker", F.col("quote_date").alias("date"), "close_price")
-    priced = asof.priority_asof_join(rows.select("cnpj", F.col("month_end").alias("at_date")), aliases, closes, month_last).select(
+    priced = asof.priority_asof_join(rows.select("cnpj", F.col("month_end").alias("at_date")), aliases, months).select(
         "cnpj", F.col("at_date").alias("month_end"), F.col("quote_date").alias("latest_quote_date"), F.col("close_price").alias("latest_close_price")
     )
     rows = rows.join(priced, ["cnpj", "month_end"], "left")

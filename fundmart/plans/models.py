@@ -161,10 +161,10 @@ def base_date_split_factor(matched: DataFrame, stg_splits: DataFrame) -> DataFra
     return periods.cumulative_split_factor(matched.select("cnpj", "base_date"), stg_splits)
 
 
-def base_date_close_asof(matched: DataFrame, aliases: DataFrame, stg_quotes: DataFrame, month_last: DataFrame | None = None) -> DataFrame:
+def base_date_close_asof(matched: DataFrame, aliases: DataFrame, months: DataFrame) -> DataFrame:
     """Close of each fund as of each base date, current ticker first; pairs without a quote are absent."""
     events = matched.select("cnpj", F.col("base_date").alias("at_date"))
-    priced = asof.priority_asof_join(events, aliases, stg_quotes, month_last)
+    priced = asof.priority_asof_join(events, aliases, months)
     return priced.select(
         "cnpj", F.col("at_date").alias("base_date"), "quote_ticker", "ticker_priority", "quote_date",
         F.col("close_price").alias("base_close_price"),
@@ -336,19 +336,21 @@ class Models:
     staging models and the shared silver ones) are written once to the
     session's checkpoint folder on first use.  Downstream plans then scan that
     columnar copy instead of parsing the JSON feeds again, and lineage is cut
-    there, so a lost executor recomputes from the checkpoint.
+    there, so a lost executor recomputes from the checkpoint.  A model named in
+    ``answers`` is what the caller asks for, so it is not written first.
     """
 
     SHARED = frozenset(
         {
             "stg_funds", "stg_quotes", "stg_distributions", "stg_splits", "stg_ticker_history",
-            "stg_monthly_reports", "stg_quarterly_reports", "quote_rows", "current_funds",
+            "stg_monthly_reports", "stg_quarterly_reports", "quote_rows", "month_quotes", "current_funds",
             "distribution_yields", "monthly_metrics",
         }
     )
 
-    def __init__(self, feeds: R.Feeds, upstream: dict[str, DataFrame] | None = None, materialize: bool = False):
+    def __init__(self, feeds: R.Feeds, upstream: dict[str, DataFrame] | None = None, materialize: bool = False, answers: tuple[str, ...] = ()):
         self.feeds = feeds
+        self.answers = answers
         self.upstream = dict(upstream or {})
         self.materialize = materialize
 
@@ -356,7 +358,7 @@ class Models:
         return self.upstream.get(name)
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if self.materialize and name in self.SHARED:
+        if self.materialize and name in self.SHARED and name not in self.answers:
             return stored(df)
         return df
 
@@ -415,9 +417,13 @@ class Models:
     def ticker_alias_map(self) -> DataFrame:
         return priority_alias_union(self.current_funds, self.stg_ticker_history)
 
+    @cached_property
+    def month_quotes(self) -> DataFrame:
+        return self._keep("month_quotes", asof.month_quotes(self.stg_quotes))
+
     @cached_property
     def month_last_quotes(self) -> DataFrame:
-        return asof.month_last_quotes(self.stg_quotes)
+        return asof.month_last_quotes(self.month_quotes)
 
     @cached_property
     def distribution_dedup(self) -> DataFrame:
@@ -441,7 +447,7 @@ class Models:
 
     @cached_property
     def base_date_close_asof(self) -> DataFrame:
-        return base_date_close_asof(self.matched_distributions, self.ticker_alias_map, self.stg_quotes, self.month_last_quotes)
+        return base_date_close_asof(self.matched_distributions, self.ticker_alias_map, self.month_quotes)
 
     @cached_property
     def distribution_yields(self) -> DataFrame:

@@ -104,7 +104,7 @@ def test_total_returns_equal_a_replay_of_events(models, staged):
 
 
 def test_month_end_indicators_stand_as_they_were(models, staged):
-    args = models.dim_funds, models.ticker_alias_map, models.month_last_quotes, models.monthly_reports, models.matched_distributions, models.stg_splits
+    args = models.dim_funds, models.ticker_alias_map, models.month_quotes, models.monthly_reports, models.matched_distributions, models.stg_splits
     found = {(r["cnpj"], r["month_end"]): r for r in H.fund_indicators_history(*args).collect()}
     expected = set()
     for cnpj, ticker in FUNDS.items():
@@ -143,7 +143,7 @@ def test_later_rows_do_not_change_earlier_month_ends(spark, models, tables):
     earlier = Models(feeds(spark, {name: [r for r in rows if dated(r) <= "2023-06-30"] for name, rows in tables.items()}), materialize=True)
     rows = []
     for m in (models, earlier):
-        args = m.dim_funds, m.ticker_alias_map, m.month_last_quotes, m.monthly_reports, m.matched_distributions, m.stg_splits
+        args = m.dim_funds, m.ticker_alias_map, m.month_quotes, m.monthly_reports, m.matched_distributions, m.stg_splits
         found = H.fund_indicators_history(*args).where("month_end <= '2023-06-30'").orderBy("cnpj", "month_end").collect()
         rows.append([tuple(pytest.approx(v) if isinstance(v, float) else v for v in r) for r in found])
     assert len(rows[0]) > 20 and len(rows[0]) == len(rows[1])

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from fundmart.plans.models import Models
+from fundmart.operators.asof import month_last_quotes, month_quotes
+from fundmart.plans.models import Models, latest_quote_per_ticker
 from fundmart.sources.raw import Feeds
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -42,3 +43,12 @@ def test_dedup_limits_before_the_shuffle(models):
 def test_raw_scan_reads_only_its_columns(models):
     text = models.stg_quotes._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<payload:string" in text
+
+
+def test_price_lookups_read_the_quotes_once(spark, data_dir, tmp_path):
+    """Over stored quotes, as-of prices and latest bars each scan them a single time."""
+    quotes = Models(Feeds(spark, os.path.join(data_dir, "sf0.001"))).fct_daily_quotes
+    quotes.write.parquet(str(tmp_path / "quotes"))
+    stored = spark.read.parquet(str(tmp_path / "quotes"))
+    assert plan_text(latest_quote_per_ticker(stored)).count("FileScan") == 1
+    assert plan_text(month_last_quotes(month_quotes(stored))).count("FileScan") == 1
