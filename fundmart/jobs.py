@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.operators.graph import identity_clusters
-from fundmart.plans import build, diagnostics, history, incremental, models, nightly
+from fundmart.plans import build, diagnostics, history, incremental, market, models, nightly
 from fundmart.plans.models import Models
 from fundmart.quality import checks as C
 from fundmart.quality.suite import kind_report, run_suite, suite_report
@@ -244,6 +244,24 @@ def fund_indicators_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def segment_monthly_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Market segments over time: funds, net worth, investors, price to book and distribution yield."""
+    m = _models(spark, raw_dir)
+    return market.segment_monthly_overview(m.monthly_metrics, m.current_funds, m.matched_distributions)
+
+
+def fund_market_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly total-return index of the whole fund market and of each fund type."""
+    m = _models(spark, raw_dir)
+    return market.fund_market_index(fund_total_returns(spark, raw_dir), m.monthly_reports, m.current_funds)
+
+
+def distribution_double_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments that the gold tables count more than once because a correction got a new key."""
+    m = _models(spark, raw_dir)
+    return market.distribution_double_counts(m.distribution_yields, m.distribution_dedup)
+
+
 def approx_quoted_tickers_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct tickers quoted per calendar month (HyperLogLog++, 1% standard error)."""
     q = _models(spark, raw_dir).stg_quotes

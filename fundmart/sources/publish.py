@@ -165,10 +165,13 @@ class TableStore:
 
     def stage_append(self, df: DataFrame, name: str, base: Version | None) -> Version:
         """A new version that adds ``df`` to ``base``, whose files are used again."""
+        return self.stage_parts(self.stage(df, name), base)
+
+    def stage_parts(self, new: Version, base: Version | None) -> Version:
+        """A staged version together with the rows of ``base``."""
         held = (base.parts or {base.version: base.path}) if base else {}
         if len(held) >= MOST_PARTS:
-            return self.stage(self.open(base).unionByName(df), name)
-        new = self.stage(df, name)
+            return self.stage(self.open(base).unionByName(self.open(new)), new.table_name)
         return replace(new, parts={**held, new.version: new.path})
 
     def stage_merge(
