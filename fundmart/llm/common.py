@@ -37,6 +37,11 @@ def same_document(left: DataFrame, right: DataFrame) -> Column:
     return left["id"].eqNullSafe(right["id"]) & (left["h"] == right["h"])
 
 
+def picked(key: str, share: float) -> Column:
+    """Whether a row belongs to a sample of about this share, however small, by a hash of one column."""
+    return F.xxhash64(key) <= F.lit(min(max(int(share * 2**64), 1), 2**64) - 2**63 - 1)
+
+
 def with_columns(df: DataFrame, **new: Column) -> DataFrame:
     """The packed input row again, with new columns in place of any of the same name."""
     lower = {n.lower() for n in new}

@@ -14,9 +14,10 @@ others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from fundmart.llm.common import column, with_columns
 from fundmart.session import stored
 
+# Each alternative ends at the end of the page at the latest, so no part of a broken page is read twice.
 _TOKEN = regex.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)(?:((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^>]*)(?:>|\Z))",
     regex.I | regex.S,
 )
 _NAMES = regex.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.I)
@@ -37,12 +40,18 @@ CLEARLY_LESS = 0.95  # of the text of a page's own best container
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Parts of a page that are never its article.
-SKIPPED = frozenset("nav header footer aside form menu button select dialog head".split())
+SKIPPED = frozenset("nav header footer aside menu button select dialog head".split())
+# Whole names of classes, ids and roles that mark such parts, as in site-nav, sidebar_left and ad-2.
 BOILERPLATE = regex.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu\w*|header|footer|side-?bar|aside|ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notice\w*|popup|modal|newsletter|subscribe"
-    r"|comments?|replies|share|social|related|breadcrumbs?|pagination|widget\w*|form|login)(?=$|[\s_-])",
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article|entry|user|reader|google|mobile|sticky|js)[_-]+)*"
+    r"(?:nav\w*|menus?|header|footer|side-?bar|aside|ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe"
+    r"|comments?|replies|share|social|related|breadcrumbs?|pagination|widgets?|form|login)"
+    r"(?:[_-]+(?:\d+|left|right|top|bottom|wrap|wrapper|container|box|area|list|links?|items?|bar|block|section|inner|main|content|banner|notice|slot|unit|posts?|articles?|form|buttons?|icons?|media|menu|nav))*\d*",
     regex.I,
 )
+CONTROLS = frozenset("input select textarea button".split())
+TEXT_PER_CONTROL = 200  # characters of running text from which on a form is more than its controls
+DEEPEST = 12  # steps of a path, counted from its end
 # Elements whose start ends an open paragraph or item.
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 CONTAINERS = frozenset("article main section div td body".split())
@@ -67,20 +76,40 @@ class Page:
 
 
 def _name(tag: str, attributes: str) -> tuple[str, bool]:
-    """The tag with its classes, numbers blanked; whether these mark boilerplate."""
+    """The tag with its classes, numbers blanked; whether any of its names marks boilerplate."""
     if "=" not in attributes:
-        return tag, tag in SKIPPED
+        return tag, False
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)}
     classes = regex.sub(r"\d+", "0", found.get("class", ""))
-    skipped = tag in SKIPPED or any(BOILERPLATE.search(v) for v in found.values())
-    return ".".join([tag, *sorted(set(classes.lower().split()))]), skipped and tag not in ("body", "html", "article", "main")
+    marked = any(BOILERPLATE.fullmatch(name) for value in found.values() for name in value.split())
+    return ".".join([tag, *sorted(set(classes.lower().split()))]), marked and tag not in ("body", "html", "article", "main")
+
+
+@dataclass
+class Open:
+    """An element that is still open; a doubtful one is judged by what it held when it closes."""
+
+    tag: str
+    path: str
+    skipped: bool
+    doubtful: bool = False
+    element: Element | None = None
+    start: int = 0
+    containers: int = 0
+    controls: int = 0
+    articles: int = 0
 
 
 def parse(html: str) -> Page:
-    """Read a page in one pass, forgiving unclosed tags; text of skipped parts is left out."""
+    """Read a page in one pass, forgiving unclosed tags; text of skipped parts is left out.
+
+    A form, or an element that only its name marks, is a plain container after
+    all if it holds an article, and a form also if it is mostly running text.
+    """
     page, text, unlinked, at = Page(), [], [], 0
-    stack: list[tuple[str, str, bool, Element | None]] = []
-    links = 0
+    stack: list[Open] = []
+    opened: Counter[str] = Counter()
+    articles = controls = 0
 
     def flush() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -92,54 +121,64 @@ def parse(html: str) -> Page:
         unlinked.clear()
 
     def close() -> None:
-        nonlocal links
-        tag, _, _, element = stack.pop()
-        links -= tag == "a"
-        if tag not in INLINE:
+        last = stack.pop()
+        opened[last.tag] -= 1
+        if last.tag not in INLINE or last.doubtful:
             flush()
-        if element:
-            element.end = len(page.blocks)
-
-    for token in _TOKEN.finditer(html):
-        if token.start() > at and not (stack and stack[-1][2]):
-            piece = html[at : token.start()]
+        if last.doubtful and articles == last.articles:
+            running = sum(page.running[last.start :])
+            if last.tag != "form" or running <= TEXT_PER_CONTROL * max(1, controls - last.controls):
+                del page.blocks[last.start :], page.running[last.start :], page.containers[last.containers :]
+        if last.element:
+            last.element.end = len(page.blocks)
+
+    def add(piece: str) -> None:
+        if piece and not (stack and stack[-1].skipped):
             text.append(piece)
-            if not links:
+            if not opened["a"]:
                 unlinked.append(piece)
+
+    for token in _TOKEN.finditer(html):
+        add(html[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
         if token[2]:
-            if any(s[0] == tag for s in stack):
-                while stack[-1][0] != tag:
+            if opened[tag]:
+                while stack[-1].tag != tag:
                     close()
                 close()
             continue
-        if tag in CLOSES_P and any(s[0] == "p" for s in stack):
-            while stack[-1][0] != "p":
+        if tag in CLOSES_P and opened["p"]:
+            while stack[-1].tag != "p":
                 close()
             close()
-        elif tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == tag:
+        elif tag in ("li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1].tag == tag:
             close()
-        if tag not in INLINE:
-            flush()
-        if tag in VOID or token[4].endswith("/"):
+        attributes = token[4] or token[5] or ""
+        controls += tag in CONTROLS
+        above = stack[-1] if stack else None
+        if tag in VOID or attributes.endswith("/"):
+            if tag not in INLINE:
+                flush()
             continue
-        name, skipped = _name(tag, token[4])
-        skipped = skipped or bool(stack and stack[-1][2])
-        path = f"{stack[-1][1]}/{name}" if stack and tag not in INLINE else stack[-1][1] if stack else name
-        element = None
+        name, marked = _name(tag, attributes)
+        skipped = tag in SKIPPED or bool(above and above.skipped)
+        doubtful = not skipped and (marked or tag == "form")
+        if tag not in INLINE or doubtful:
+            flush()
+        articles += tag in ("article", "main") and not skipped
+        path = f"{above.path}/{name}" if above and tag not in INLINE else above.path if above else name
+        if path.count("/") >= DEEPEST:
+            path = path[path.index("/") + 1 :]
+        entry = Open(tag, path, skipped, doubtful, None, len(page.blocks), len(page.containers), controls, articles)
         if tag in CONTAINERS and not skipped:
-            element = Element(path, len(page.blocks))
-            page.containers.append(element)
-        links += tag == "a"
-        stack.append((tag, path, skipped, element))
-    if at < len(html) and not (stack and stack[-1][2]):
-        rest = html[at:]
-        text.append(rest[: rest.rfind("<")] if regex.search(r"<[/a-z!][^>]*\Z", rest, regex.I) else rest)
-        if not links:
-            unlinked.append(text[-1])
+            entry.element = Element(path, len(page.blocks))
+            page.containers.append(entry.element)
+        opened[tag] += 1
+        stack.append(entry)
+    add(html[at:])
     while stack:
         close()
     flush()
@@ -152,7 +191,8 @@ def _held(page: Page, element: Element) -> int:
 
 def best_container(page: Page) -> Element | None:
     """The innermost container that holds all running text outside links, but nothing inside an article element."""
-    held = [_held(page, e) for e in page.containers]
+    until = [0, *accumulate(page.running)]
+    held = [until[e.end] - until[e.start] for e in page.containers]
     most = max(held, default=0)
     # Containers with all the text lie within each other, the innermost last.
     whole = [e for h, e in zip(held, page.containers, strict=True) if h == most]

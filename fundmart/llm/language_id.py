@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import column, raw_bytes
+from fundmart.llm.common import column, picked, raw_bytes
 from fundmart.llm.html_extraction import best_container, host_of, main_text, parse
 from fundmart.session import stored
 
@@ -61,7 +61,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_r
     """Count trigrams by language on all documents of known language, or about ``max_rows`` picked by a hash of the text."""
     known = docs.select(column(lang_col).alias("lang"), column(text_col).alias("text")).dropna()
     share = min(1.0, max_rows / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(picked("text", share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

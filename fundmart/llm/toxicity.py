@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmart.llm.common import column, raw_bytes
+from fundmart.llm.common import column, picked, raw_bytes
 from fundmart.session import stored
 
 SIZES = (4, 5, 6)
@@ -116,10 +116,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("toxic")).dropna()
     known = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, max_rows / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen_ids = known.where(picked("id", share))
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     # The sample is bounded, so it may be broadcast: the corpus is read once and stays where it is.
-    sample = stored(texts.join(F.broadcast(picked), "id").select("text", "toxic")).repartition(8)
+    sample = stored(texts.join(F.broadcast(chosen_ids), "id").select("text", "toxic")).repartition(8)
     sizes = dict(sample.groupBy("toxic").count().collect())
     clean_rows, toxic_rows = sizes.get(0, 0), sizes.get(1, 0)
     counts = sample.mapInArrow(_count, "chunk int, clean binary, toxic binary")

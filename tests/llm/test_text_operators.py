@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fundmart.llm import language_id, suffix_dedup, toxicity
 from fundmart.llm.bpe import decode_tokens, encode_texts
-from fundmart.llm.common import packed
+from fundmart.llm.common import packed, picked
 from fundmart.llm.decontamination import find_passages, mark_contamination
 from fundmart.llm.html_extraction import extract_main_text, main_text, parse
 from fundmart.llm.line_dedup import drop_repeated_lines
@@ -223,6 +224,29 @@ def test_titles_and_leads_beside_the_body_stay():
     assert main_text(page, "html/body/article/div.intro") == f"Short {prose(1, 90)}"
 
 
+def test_wrappers_with_telling_names_and_forms_keep_their_article():
+    text = prose(1, 90)
+    for name in ("has-sidebar", "no-sidebar", "ad-free", "with-menu", "social-science"):
+        assert main_text(parse(f'<body><div class="{name}"><p>{text}</p></div><div class="sidebar">x</div>'), None) == text
+    assert main_text(parse(f"<form><input name=q><nav>menu</nav><p>{text}</p></form>"), None) == text
+    assert main_text(parse(f'<form><div class="comments"><article><p>{text}</p></article></div></form>'), None) == text
+    assert main_text(parse(f'<div id="site-nav">x</div><div class="ad ad-12">y</div><p>{text}</p>'), None) == text
+
+
+def test_broken_pages_take_linear_time():
+    for page in ('<a href="x>text</a> ' * 50_000, '<a href="x ' * 90_000, "<div>" * 200_000 + "end", "<!" * 400_000):
+        start = time.process_time()
+        main_text(parse(page), None)
+        assert time.process_time() - start < 20
+
+
+def test_a_sample_of_a_huge_table_is_not_empty(spark):
+    rows = spark.range(300_000)
+    assert rows.where(picked("id", 1)).count() == 300_000
+    assert 0 < rows.where(picked("id", 1e-4)).count() < 100
+    assert picked("id", 20_000 / 1e12)._jc.toString() != picked("id", 0)._jc.toString()
+
+
 def test_languages_follow_text_and_then_host(spark):
     known = [("en", "the house and the garden with the tree"), ("de", "das haus und der garten mit dem baum")] * 20
     model = language_id.train(spark.createDataFrame(known, "lang string, text string"))
@@ -239,3 +263,10 @@ def test_pipeline_keeps_documents_columns_until_the_last_stage(spark):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == [*docs.columns, "tokens", "n_tokens"]
     assert 0 < result.count() < docs.count()
+
+
+def test_cutting_lines_keeps_other_columns(spark):
+    docs = spark.createDataFrame([(8, LINES, 7, 8, 9), (9, LINES + "\nend", 7, 8, 9), (10, None, 7, 8, 9)], "doc_id long, text string, n_removed int, n_lines int, `a.b` int")
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert [tuple(r) for r in cut.orderBy("doc_id").collect()] == [(8, LINES, 7, 8, 9), (9, "end", 7, 8, 9), (10, None, 7, 8, 9)]
