@@ -4,6 +4,8 @@ Five stages run in order, each on all that the one before it kept, and each
 result is stored before the next stage reads it: poor texts go, passages that
 an earlier document already holds are cut, one document of each group of near
 copies stays, documents that quote the benchmark go, and the rest is encoded.
+Further columns come through unchanged, whatever their names. A null text has no
+words and goes in the first stage; of repeated rows one stays.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.llm.bpe import encode_texts
+from fundmart.llm.common import column
 from fundmart.llm.decontamination import drop_contaminated
 from fundmart.llm.line_dedup import drop_repeated_lines
 from fundmart.llm.near_dedup import drop_near_duplicates
@@ -26,8 +29,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those of which nothing is left go."""
-    cut = drop_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"), "doc_id", "text")
+    cut = drop_repeated_lines(rows).where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
