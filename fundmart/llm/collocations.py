@@ -32,9 +32,9 @@ from fundmart.session import stored
 
 SLOTS = 1 << 28
 BITS = 32768  # of one row of the bit table
-SLICE_BYTES = 4_000_000  # of text looked at together
+SLICE_BYTES = 2_000_000  # of text looked at together
 PART_BYTES = 64_000_000  # of text for each part; its summary stays small
-PENDING = 2_000_000  # hashes merged at once
+PENDING = 1_000_000  # hashes merged at once
 LONG_WORD = 48
 MOST_WORDS = 5
 
