@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.fundmart.warehouse"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings a production session should carry; the builder in tests sets them too.
 RECOMMENDED_CONF = {
@@ -47,11 +48,17 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once into the session's shared checkpoint folder and read it back.
 
     This cuts lineage like ``checkpoint()``, but readers load only the columns
-    they need, and a lost executor costs only a new read.
+    they need, and a lost executor costs only a new read.  The shuffle files of
+    the write are freed as soon as it ends, not at some later garbage collection.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
