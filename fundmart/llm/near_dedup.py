@@ -36,7 +36,8 @@ MISSED = 1e-6  # chance that a pair at the threshold shares no band
 MANTISSA_BITS = 10
 CHANCE = 2.0**-MANTISSA_BITS / 3  # that two different smallest hashes give equal registers
 SIGMAS = 5  # by how many standard errors an estimate may fall short
-BLOCK = 500  # documents of a band compared together
+BLOCK = 1 << 17  # shingles and sketches of a band compared together, in units of 8 bytes
+TOGETHER = 64  # full sets that one document is compared with at a time
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -139,54 +140,84 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _alike(numbers: pa.Array, left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
-    """For two blocks of one band, the pairs of different components whose sketches agree enough to be confirmed.
+def _similar(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other full shingle sets reach the similarity with ``own``."""
+    sizes = np.array([len(o) for o in others])
+    joined = np.concatenate(others)
+    held = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+    common = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * common >= percent * (len(own) + sizes - common)
 
-    Each pair is found once: in the first band that the two share, and from
+
+def _joining(numbers: pa.Array, left: pa.Array, right: pa.Array, percent: int) -> pa.Array:
+    """For two blocks of one band, confirmed links that join all components which any link between the blocks joins.
+
+    Each pair is looked at once: in the first band that the two share, and from
     the document with the larger number if both are outside the main component.
+    Pairs that earlier links have joined already need no look.
     """
 
-    def block(row: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        node, label, outside, registers = row.values.flatten()
-        return np.asarray(node), np.asarray(label), np.asarray(outside), np.frombuffer(b"".join(registers.to_pylist()), "<u2").reshape(len(node), -1)
+    def block(row: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        node, label, outside, registers, shingles = row.values.flatten()
+        sets = [np.frombuffer(s, np.uint64) for s in shingles.to_pylist()]
+        return np.asarray(node), np.asarray(label), np.asarray(outside), np.frombuffer(b"".join(registers.to_pylist()), "<u2").reshape(len(node), -1), sets
 
     found = []
     for number, x, y in zip(numbers.to_pylist(), left, right, strict=True):
-        node_a, label_a, outside, a = block(x)
-        node_b, label_b, also_outside, b = block(y)
+        node_a, label_a, outside, a, sets_a = block(x)
+        node_b, label_b, also_outside, b, sets_b = block(y)
         least = _least(percent, a.shape[1]) * (1 - CHANCE) + CHANCE
-        pairs = []
+        _, joined = np.unique(np.concatenate([label_a, label_b]), return_inverse=True)
+        part_a, part_b = joined[: len(label_a)], joined[len(label_a) :]  # views, so a join shows in both
+        links = []
         for i in np.flatnonzero(outside):
             equal = b == a[i]
-            near = np.flatnonzero((label_b != label_a[i]) & ~(also_outside & (node_b > node_a[i])) & (equal.mean(axis=1) >= least))
+            agree = equal.mean(axis=1)
+            near = np.flatnonzero((part_b != part_a[i]) & ~(also_outside & (node_b > node_a[i])) & (agree >= least))
             earlier = equal[near, : number * BAND_ROWS].reshape(len(near), number, BAND_ROWS).all(axis=2).any(axis=1)
-            pairs += [{"a": int(max(node_a[i], n)), "b": int(min(node_a[i], n))} for n in node_b[near[~earlier]]]
-        found.append(pairs)
+            near = near[~earlier]
+            near = near[np.argsort(-agree[near], kind="stable")]
+            while len(near):
+                tried, near = near[:TOGETHER], near[TOGETHER:]
+                for n in tried[_similar(sets_a[i], [sets_b[n] for n in tried], percent)]:
+                    if part_b[n] != part_a[i]:
+                        links.append({"a": int(max(node_a[i], node_b[n])), "b": int(min(node_a[i], node_b[n]))})
+                        joined[joined == part_b[n]] = part_a[i]
+                near = near[part_b[near] != part_a[i]]
+        found.append(links)
     return pa.array(found, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs within a band that lie in different components.
+def _open_links(shared: DataFrame, labels: DataFrame, nodes: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within a band that join different components.
 
-    One of the two is outside the band's largest component. Sketches are
-    compared block by block, so only likely pairs ever become rows.
+    One of the two documents is outside the band's largest component. Blocks
+    hold the full sets, so links are confirmed where they are found.
     """
-    members = shared.join(labels, "node", "left").select("band", "number", "node", "members", F.coalesce("label", "node").alias("label"))
+    members = shared.join(labels, "node", "left").select("band", "number", "node", "weight", F.coalesce("label", "node").alias("label"))
     members = stored(members)
     parts = members.groupBy("band", "label").count()
     main = parts.groupBy("band").agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("parts"))
     main = main.where(F.col("parts") > 1).select("band", F.col("main.label").alias("main"))
-    rows = members.join(main, "band").join(nodes.select("node", "registers"), "node")
+    rows = stored(members.join(main, "band"))
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text, size).tobytes() for text in raw_bytes(texts)], pa.binary())
+
+    wanted = rows.select("node").distinct().join(nodes, "node")
+    texts = documents.join(wanted, same_document(documents, wanted)).select("node", "registers", "text").dropDuplicates(["node"])
+    sets = stored(texts.select("node", "registers", F.arrow_udf(shingles, "binary")("text").alias("shingles")))
     outside = F.col("label") != F.col("main")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK))
-    document = F.struct("node", "label", outside.alias("outside"), "registers")
-    blocks = stored(rows.groupBy("band", "number", part.alias("part")).agg(F.collect_list(document).alias("docs"), F.max(outside).alias("open")))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / BLOCK))
+    document = F.struct("node", "label", outside.alias("outside"), "registers", "shingles")
+    blocks = rows.join(sets, "node").groupBy("band", "number", part.alias("part")).agg(F.collect_list(document).alias("docs"), F.max(outside).alias("open"))
+    blocks = stored(blocks)
     met = blocks.where("open").select("band", "number", F.col("docs").alias("left")).join(blocks.select("band", F.col("docs").alias("right")), "band")
 
-    def alike(number: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
-        return _alike(number, left, right, percent)
+    def joining(number: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        return _joining(number, left, right, percent)
 
-    return met.select(F.inline(F.arrow_udf(alike, "array<struct<a: long, b: long>>")("number", "left", "right")))
+    return stored(met.select(F.inline(F.arrow_udf(joining, "array<struct<a: long, b: long>>")("number", "left", "right"))).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -210,17 +241,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = stored(sketches.where(F.col("n") > 0).groupBy("same").agg(F.min("row").alias("node"), F.min("id").alias("first_id")))
     # Different sets can only be linked if one more shingle still leaves them similar.
     nodes = sketches.where(F.col("n") * (100 - percent) >= percent).join(classes.select(F.col("node").alias("row")), "row", "left_semi")
-    nodes = stored(nodes.select(F.col("row").alias("node"), "id", "h", "registers"))
+    nodes = stored(nodes.select(F.col("row").alias("node"), "id", "h", "n", "registers"))
     width = 2 * BAND_ROWS
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", width * i + 1, width)) for i in range(bands)])
-    banded = nodes.select("node", F.posexplode(keys).alias("number", "band"))
-    counts = banded.groupBy("band").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    shared = stored(banded.join(counts, "band"))
-    first = stored(_first_pairs(shared))
-    links = _confirmed(_likely(first, nodes, percent), nodes, documents, size, percent)
+    banded = nodes.select("node", F.posexplode(keys).alias("number", "band"), (F.col("n") + F.octet_length("registers") / 8).alias("size"))
+    counts = banded.groupBy("band").agg(F.count("*").alias("members"), F.sum("size").alias("weight")).where(F.col("members") > 1)
+    shared = stored(banded.drop("size").join(counts, "band"))
+    links = _confirmed(_likely(_first_pairs(shared), nodes, percent), nodes, documents, size, percent)
     labels = _components(links)
-    rest = _open_pairs(shared, labels, nodes, percent).join(first, ["a", "b"], "left_anti")
-    labels = _components(links.union(_confirmed(rest, nodes, documents, size, percent)))
+    labels = _components(links.union(_open_links(shared, labels, nodes, documents, size, percent)))
 
     grouped = classes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))

@@ -17,7 +17,7 @@ from fundmart.llm.common import packed, picked
 from fundmart.llm.decontamination import find_passages, mark_contamination
 from fundmart.llm.html_extraction import extract_main_text, main_text, parse
 from fundmart.llm.line_dedup import drop_repeated_lines
-from fundmart.llm.near_dedup import _alike, drop_near_duplicates, near_duplicate_groups
+from fundmart.llm.near_dedup import _joining, drop_near_duplicates, near_duplicate_groups
 from fundmart.llm.quality_rules import score_quality
 from fundmart.llm.sharding import shard_by_bytes
 from fundmart.llm.suffix_dedup import drop_repeated_bytes, merge, transform
@@ -141,11 +141,12 @@ def test_near_copies_form_the_groups_of_all_pairs(spark):
 
 
 def test_open_pairs_with_a_low_estimate_are_still_confirmed():
-    registers = np.arange(240, dtype="<u2")
+    registers, shingles = np.arange(240, dtype="<u2"), np.arange(100, dtype=np.uint64)
     changed = np.where(registers < 185, registers, registers + 1000).astype("<u2")  # 77 % agree, as for 1 in 500 pairs at 85 %
-    main = pa.array([[{"node": 1, "label": 1, "outside": False, "registers": registers.tobytes()}]])
-    other = pa.array([[{"node": 2, "label": 2, "outside": True, "registers": changed.tobytes()}]])
-    assert _alike(pa.array([0]), other, main, 85).to_pylist() == [[{"a": 2, "b": 1}]]
+    main = pa.array([[{"node": 1, "label": 1, "outside": False, "registers": registers.tobytes(), "shingles": shingles[:93].tobytes()}]])
+    other = pa.array([[{"node": 2, "label": 2, "outside": True, "registers": changed.tobytes(), "shingles": shingles[8:100].tobytes()}]])
+    assert _joining(pa.array([0]), other, main, 85).to_pylist() == [[{"a": 2, "b": 1}]]
+    assert _joining(pa.array([0]), other, main, 86).to_pylist() == [[]]  # they share 85 of 100 shingles
 
 
 def test_one_near_copy_stays(docs):
