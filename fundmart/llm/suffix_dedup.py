@@ -3,11 +3,11 @@
 Any string of 50 bytes that an earlier document holds is removed. Two equal
 strings hold the same smallest hash of 24 bytes, their anchor, so a text falls
 into short fragments by anchor, and only fragments of one anchor can share
-strings. Anchors of a single document are dropped first, with a bit table of
-fixed size. Equal fragments then count once, which also splits up passages
-that very many documents share.
+strings. Whole copies of an earlier text go first. Anchors of a single document
+are then dropped with a bit table of fixed size, and equal fragments count once,
+which also splits up passages that very many documents share.
 
-The distinct fragments are dealt into buckets by anchor. In each, small shards
+Where one anchor has several distinct fragments, these are read and dealt into buckets by anchor. In each, small shards
 are sorted and transformed on their own. Their transforms are then merged by
 refining an interleave: each pass orders all suffixes by one more byte, reading
 only the transforms, so no suffix is compared again. Suffixes that still lie
@@ -41,7 +41,7 @@ LONGEST_RUN = 64  # string starts in one fragment
 SLOTS = 1 << 29
 BITS = 32768  # of one row of the bit table
 SHARD_BYTES = 1 << 16
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 18  # what a merge reads in each pass stays in the processor's cache
 CROWD = 10_000  # distinct fragments of one anchor that a task merges at most
 
 
@@ -82,41 +82,59 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.full(len(slots), row))], ["slot", "row_id"])
 
 
-def _repeated(documents: DataFrame) -> bytes:
-    """A bit for every slot of anchors, set if two documents use it, compressed; its size is fixed."""
-    keyed = documents.select("text", F.xxhash64("id", "h").alias("row_id"))
-    slots = keyed.mapInArrow(_anchors, "slot int, row_id long").groupBy("slot").agg(F.min("row_id").alias("a"), F.max("row_id").alias("b"))
-    shared = slots.where(F.col("a") != F.col("b"))
-    bits = shared.groupBy(F.shiftright("slot", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(BITS - 1)).cast("long")).alias("bits"))
+def _bit_table(slots: DataFrame) -> bytes:
+    """A bit for every slot of anchors, set for the given ones, compressed; its size is fixed."""
+    bits = slots.groupBy(F.shiftright("slot", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(BITS - 1)).cast("long")).alias("bits"))
     table = np.zeros((SLOTS // BITS, BITS // 8), np.uint8)
-    for part, found in bits.toLocalIterator():
+    for part, found in stored(bits).toLocalIterator():
         table[part] = np.frombuffer(found, np.uint8)
     return zlib.compress(table.tobytes(), 1)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The fragments of each document whose anchors others use as well.
+def _repeated(documents: DataFrame) -> bytes:
+    """The bit table of the anchors that two documents use."""
+    keyed = documents.select("text", F.xxhash64("id", "h").alias("row_id"))
+    slots = keyed.mapInArrow(_anchors, "slot int, row_id long").groupBy("slot").agg(F.min("row_id").alias("a"), F.max("row_id").alias("b"))
+    return _bit_table(slots.where(F.col("a") != F.col("b")))
 
-    A fragment is named by its anchor and a hash; its text comes along only
-    the first time in a batch.
-    """
+
+def _held(text: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """(anchor, start, number of strings, bytes) of the fragments whose anchors have their bit set."""
+    anchor, start, size = fragments(text)
+    slot = (anchor % np.uint64(SLOTS)).astype(np.int64)
+    held = np.flatnonzero((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
+    anchor, start, size = anchor[held].view(np.int64), start[held], size[held]
+    return anchor, start, size, [text[a : a + n + LENGTH - 1] for a, n in zip(start.tolist(), size.tolist(), strict=True)]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The fragments of each document whose anchors others use as well, named by anchor and a hash."""
     table = np.frombuffer(zlib.decompress(shared.value), np.uint8)
     for batch in batches:
-        owner, anchors, starts, texts = [], [], [], []
+        none = np.zeros(0, np.int64)
+        owner, anchors, keys, starts, sizes = [none], [none], [none], [none], [none]
         for i, text in enumerate(raw_bytes(batch.column("text"))):
-            anchor, start, size = fragments(text)
-            slot = (anchor % np.uint64(SLOTS)).astype(np.int64)
-            held = np.flatnonzero((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
-            owner.append(np.full(len(held), i))
-            anchors.append(anchor[held].view(np.int64))
-            starts.append(start[held])
-            texts += [text[a : a + n + LENGTH - 1] for a, n in zip(start[held].tolist(), size[held].tolist(), strict=True)]
-        keys = word_hashes(texts).view(np.int64)
-        again = np.ones(len(keys), bool)
-        again[np.unique(keys, return_index=True)[1]] = False
-        rows, anchor, start = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (owner, anchors, starts))
-        columns = [batch.column("id").take(pa.array(rows)), batch.column("h").take(pa.array(rows)), pa.array(anchor), pa.array(keys), pa.array(start)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary(), mask=again)], names)
+            anchor, start, size, texts = _held(text, table)
+            owner.append(np.full(len(start), i))
+            anchors.append(anchor)
+            keys.append(word_hashes(texts).view(np.int64))
+            starts.append(start)
+            sizes.append(size)
+        rows = pa.array(np.concatenate(owner))
+        numbers = [pa.array(np.concatenate(x).astype(np.int64)) for x in (anchors, keys, starts, sizes)]
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("h").take(rows), *numbers], names)
+
+
+def _texts(batches: Iterator[pa.RecordBatch], differing: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The bytes of fragments whose anchors have their bit set, once in a batch."""
+    table = np.frombuffer(zlib.decompress(differing.value), np.uint8)
+    for batch in batches:
+        found = {}
+        for text in raw_bytes(batch.column("text")):
+            anchor, _, _, texts = _held(text, table)
+            found.update(zip(zip(anchor.tolist(), word_hashes(texts).view(np.int64).tolist(), strict=True), texts, strict=True))
+        anchors, keys = ([name[i] for name in found] for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(keys, pa.int64()), pa.array(found.values(), pa.binary())], ["anchor", "key", "text"])
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +154,7 @@ def merge(transforms: list[np.ndarray], depth: int) -> np.ndarray:
     symbols = np.concatenate(transforms)
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
     ended = shard[symbols == 0]  # one for each text, in the order of shards
-    group = np.zeros(len(symbols), np.int64)
+    group = np.zeros(len(symbols), np.int32)
     for _ in range(depth):
         place = np.argsort(shard, kind="stable")
         read = np.empty_like(symbols)
@@ -146,22 +164,13 @@ def merge(transforms: list[np.ndarray], depth: int) -> np.ndarray:
         shard[: len(ended)] = ended
         new = np.append(True, (read[1:] != read[:-1]) | (group[1:] != group[:-1]))
         new[: len(ended) + 1] = True  # a text's end equals nothing
-        group = np.cumsum(new) - 1
+        group = np.cumsum(new, dtype=np.int32) - 1
     return group[np.argsort(shard, kind="stable")]
 
 
 def _first_holders(table: pa.Table, names: list[str]) -> pa.Table:
     """For every fragment of a bucket, its runs of strings and the first document that holds them."""
     kind = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "first": table.schema.field("first").type}))
-    _, which, often = np.unique(np.asarray(table.column("anchor")), return_inverse=True, return_counts=True)
-    # A fragment alone with its anchor shares strings with its own copies only.
-    alone = table.filter(pa.array(often[which] == 1))
-    rows = zip(alone.column("text").to_pylist(), alone.column("first").to_pylist(), strict=True)
-    whole = [[{"start": 0, "stop": len(text) - LENGTH + 1, "first": first}] for text, first in rows]
-    found = pa.Table.from_arrays([alone.column("anchor"), alone.column("key"), pa.array(whole, kind)], names)
-    table = table.filter(pa.array(often[which] > 1))
-    if not table.num_rows:
-        return found
     # No text holds the byte 255, so it can stand for 0, which ends texts here.
     texts = [t.replace(b"\0", b"\xff") for t in table.column("text").to_pylist()]
     first = table.column("first").to_pylist()
@@ -184,8 +193,7 @@ def _first_holders(table: pa.Table, names: list[str]) -> pa.Table:
         change = [0, *(np.flatnonzero(np.diff(ranks)) + 1).tolist(), len(ranks)]
         runs.append([{"start": a, "stop": b, "first": first[order[ranks[a]]]} for a, b in zip(change, change[1:], strict=False)])
         at += size
-    merged = pa.Table.from_arrays([table.column("anchor"), table.column("key"), pa.array(runs, kind)], names)
-    return pa.concat_tables([found, merged])
+    return pa.Table.from_arrays([table.column("anchor"), table.column("key"), pa.array(runs, kind)], names)
 
 
 def _first_holders_of_strings(crowded: DataFrame) -> DataFrame:
@@ -199,28 +207,44 @@ def _first_holders_of_strings(crowded: DataFrame) -> DataFrame:
     return strings.drop("first").join(first, ["anchor", "string"]).groupBy("anchor", "key").agg(F.collect_list(run).alias("runs"))
 
 
+def _whole_copies(documents: DataFrame) -> DataFrame:
+    """(id, h) of the documents of 50 bytes or more whose whole text an earlier one has."""
+    long = documents.where(F.octet_length("text") >= LENGTH)
+    named = stored(long.select("id", "h", F.md5("text").alias("digest")))
+    first = named.groupBy("digest").agg(F.min(F.struct("id", "h")).alias("first"), F.count("*").alias("rows")).where(F.col("rows") > 1)
+    return stored(named.join(first, "digest").where(F.col("first") < F.struct("id", "h")).select("id", "h").distinct())
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(id, h, spans): the byte ranges of ``documents`` (id, h, text) covered by strings of earlier ones."""
     spark = documents.sparkSession
     schema = T.StructType([documents.schema["id"], documents.schema["h"]])
-    for number in ("anchor", "key", "at"):
+    for number in ("anchor", "key", "at", "size"):
         schema = schema.add(number, T.LongType())
-    schema = schema.add("text", T.BinaryType())
+    own = F.struct("id", "h")
     shared = spark.sparkContext.broadcast(_repeated(documents))
     found = stored(documents.select("id", "h", "text").mapInArrow(partial(_cut, shared=shared, names=schema.names), schema))
-    own = F.struct("id", "h")
-    distinct = stored(found.groupBy("anchor", "key").agg(F.max("text").alias("text"), F.min(own).alias("first")))
-    crowds = stored(distinct.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"))
-    crowded = distinct.join(crowds, "anchor", "left_semi")
-    distinct = distinct.join(crowds, "anchor", "left_anti")
-    size = distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    distinct = stored(found.groupBy("anchor", "key").agg(F.min(own).alias("first"), F.min("size").alias("size")))
+
+    # A fragment alone with its anchor shares strings with its own copies only, so its bytes are not needed.
+    several = stored(distinct.groupBy("anchor").count().where(F.col("count") > 1))
+    run = F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop"), "first")
+    alone = distinct.join(several, "anchor", "left_anti").select("anchor", "key", F.array(run).alias("runs"))
+    differing = spark.sparkContext.broadcast(_bit_table(several.select(F.col("anchor").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot"))))
+    texts = documents.select("text").mapInArrow(partial(_texts, differing=differing), "anchor long, key long, text binary")
+    texts = texts.groupBy("anchor", "key").agg(F.max("text").alias("text"))
+    rivals = stored(distinct.drop("size").join(several, "anchor").join(texts, ["anchor", "key"]))
+
+    crowded = rivals.where(F.col("count") > CROWD)
+    merging = rivals.where(F.col("count") <= CROWD).drop("count")
+    size = merging.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket = F.pmod("anchor", F.lit(max(1, math.ceil(size / BUCKET_BYTES))))
     run = T.StructType().add("start", T.LongType()).add("stop", T.LongType()).add("first", distinct.schema["first"].dataType)
     kind = T.StructType().add("anchor", T.LongType()).add("key", T.LongType()).add("runs", T.ArrayType(run))
     holders = partial(_first_holders, names=kind.names)
-    merged = distinct.groupBy(bucket).applyInArrow(lambda table: holders(table), kind)
-    held = stored(merged.union(_first_holders_of_strings(crowded)))
-    spans = found.drop("text").join(held, ["anchor", "key"]).select("id", "h", "at", F.explode("runs").alias("run")).where(F.col("run.first") < own)
+    merged = merging.groupBy(bucket).applyInArrow(lambda table: holders(table), kind)
+    held = stored(alone.union(merged).union(_first_holders_of_strings(crowded)))
+    spans = found.drop("size").join(held, ["anchor", "key"]).select("id", "h", "at", F.explode("runs").alias("run")).where(F.col("run.first") < own)
     span = F.struct((F.col("at") + F.col("run.start")).alias("start"), (F.col("at") + F.col("run.stop") + LENGTH - 1).alias("stop"))
     return spans.groupBy("id", "h").agg(F.collect_set(span).alias("spans"))
 
@@ -234,13 +258,17 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are replaced.
     """
     documents = packed(docs, id_col, text_col)
-    spans = stored(repeated_spans(documents))
+    copies = _whole_copies(documents)
+    spans = repeated_spans(documents.join(copies, same_document(documents, copies), "left_anti"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(None).cast("long").alias("stop")))
+    spans = stored(spans.union(copies.select("id", "h", whole)))
 
     def remove(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
         for text, ranges in zip(raw_bytes(texts), found.to_pylist(), strict=True):
             kept, at, runs = [], 0, 0
-            for start, stop in sorted((r["start"], r["stop"]) for r in ranges or []):
+            # A span without an end reaches to the end of the text.
+            for start, stop in sorted((r["start"], len(text) if r["stop"] is None else r["stop"]) for r in ranges or []):
                 runs += start > at or not runs
                 kept.append(text[at : max(at, start)])
                 at = max(at, stop)
