@@ -9,7 +9,7 @@ several feeds, so each batch is merged into *state tables* that hold what later
 batches need:
 
 * the current fund records (a top-1 per cnpj, merged by rank),
-* the best bar per (ticker, date) (merged by the bar version order),
+* the best bars per (ticker, date) of each batch (appended; bettered ones are left out on reading),
 * the staged distributions, splits, former tickers and reports (appended).
 
 Once all batches are merged, the output is derived from the states and
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from fundmart.plans import models as M
 from fundmart.plans import staging as S
 from fundmart.plans.build import store_for
+from fundmart.session import stored
 from fundmart.sources import raw as R
 from fundmart.sources.publish import TableStore, Version
 
@@ -43,6 +44,7 @@ class StateSpec:
     feeds: tuple[str, ...]
     new_rows: Callable[[M.Models], DataFrame]
     stage: Callable[[TableStore, DataFrame, str, Version | None], Version] = TableStore.stage_append
+    read: Callable[[DataFrame], DataFrame] = lambda held: held
 
 
 def _stage_funds(store: TableStore, new: DataFrame, name: str, base: Version | None) -> Version:
@@ -54,10 +56,15 @@ def stage_quotes(store: TableStore, new: DataFrame, name: str, base: Version | N
     return store.stage_merge(new, name, base, F.year("date"), lambda bars: S.dedup_quote_versions(bars).select(*new.columns))
 
 
+def _best_bars(held: DataFrame) -> DataFrame:
+    """The held bars without versions that a later batch bettered, stored since several models read them."""
+    return stored(S.dedup_quote_versions(held).select(*S.STG_QUOTES_COLUMNS))
+
+
 STATES: dict[str, StateSpec] = {
     "current_funds": StateSpec((R.FUNDS,), lambda m: m.current_funds, _stage_funds),
     "stg_ticker_history": StateSpec((R.TICKER_HISTORY,), lambda m: m.stg_ticker_history),
-    "stg_quotes": StateSpec((R.QUOTES,), lambda m: m.stg_quotes, stage_quotes),
+    "stg_quotes": StateSpec((R.QUOTES,), lambda m: m.stg_quotes, read=_best_bars),
     "stg_distributions": StateSpec((R.DISTRIBUTIONS,), lambda m: m.stg_distributions),
     "stg_splits": StateSpec((R.SPLITS,), lambda m: m.stg_splits),
     "stg_monthly_reports": StateSpec((R.FII_MONTHLY, R.FIAGRO_MONTHLY), lambda m: m.stg_monthly_reports),
@@ -115,11 +122,7 @@ def run_incremental(
     for hi in batch_bounds(feeds, tables, covered, batches):
         held = fold_batch(store, output, states, M.Models(window_feeds(feeds, covered, hi)), held, hi)
         covered = hi
-    current = store.current(output)
-    if current is not None and covered is not None and current.watermark == covered:
-        return store.open(current)
-    upstream = {s: store.open(v) for s, v in held.items() if v is not None}
-    return store.replace(derive(M.Models(feeds, upstream=upstream)), output, watermark=covered)
+    return publish_derived(store, output, derive, feeds, held, covered)
 
 
 def fold_batch(
@@ -131,19 +134,20 @@ def fold_batch(
     }
 
 
-def apply_batch(
+def publish_derived(
     store: TableStore,
     output: str,
-    states: tuple[str, ...],
     derive: Callable[[M.Models], DataFrame],
-    batch: M.Models,
+    feeds: R.Feeds,
     held: dict[str, Version | None],
-    watermark: dt.datetime,
+    covered: dt.datetime | None,
 ) -> DataFrame:
-    """Fold one batch into the states and publish the output as of this batch."""
-    merged = fold_batch(store, output, states, batch, held, watermark)
-    upstream = {s: store.open(v) for s, v in merged.items()}
-    return store.replace(derive(M.Models(batch.feeds, upstream=upstream)), output, watermark=watermark)
+    """Publish the output as the states give it, unless the current version already covers them."""
+    current = store.current(output)
+    if current is not None and covered is not None and current.watermark == covered:
+        return store.open(current)
+    upstream = {s: STATES[s].read(store.open(v)) for s, v in held.items() if v is not None}
+    return store.replace(derive(M.Models(feeds, upstream=upstream)), output, watermark=covered)
 
 
 def states_as_of(store: TableStore, output: str, states: tuple[str, ...], watermark: dt.datetime | None) -> dict[str, Version | None]:

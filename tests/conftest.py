@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", str(root / "checkpoints"))
         .config("spark.fundmart.warehouse", str(root / "warehouse"))
+        .config("spark.fundmart.streamBatchBytes", "1")  # a micro-batch for each arrival file
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
