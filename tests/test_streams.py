@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from helpers import feed
 
@@ -58,3 +59,22 @@ def test_a_batch_logged_twice_counts_once(spark, tmp_path):
         add(spark.createDataFrame([("k", value)], "key string, value string"), batch)
     keyed.merge_updates(store, "t", ["key"])
     assert [tuple(r) for r in store.read("t").collect()] == [("k", "b")]
+
+
+def _arrive(spark, zone, name: str, *payloads: dict) -> None:
+    """One more arrival file of made-up records."""
+    feed(spark, [json.dumps(p) for p in payloads]).coalesce(1).write.mode("append").parquet(str(zone / f"{name}.parquet"))
+
+
+def _has_state_store(spark, zone) -> bool:
+    return any((Path(store_for(spark, str(zone)).root) / "_streams").glob("*/state"))
+
+
+def test_newest_distribution_stays_when_older_versions_arrive_later(spark, tmp_path):
+    document = {"doc_id": "7", "cnpj": "20000001000199", "ticker": "ABCD11", "base_date": "2024-01-31"}
+    _arrive(spark, tmp_path, R.DISTRIBUTIONS, document | {"id": "1", "amount": "2", "updated_at": "2024-02-02T00:00:00"})
+    _arrive(spark, tmp_path, R.DISTRIBUTIONS, document | {"id": "2", "amount": "1", "updated_at": "2024-02-01T00:00:00"})
+    assert [r["amount"] for r in keyed.stream_distribution_dedup(spark, str(tmp_path)).collect()] == [2]
+    _arrive(spark, tmp_path, R.DISTRIBUTIONS, document | {"id": "3", "amount": "3", "updated_at": "2024-02-03T00:00:00"})
+    assert [r["amount"] for r in keyed.stream_distribution_dedup(spark, str(tmp_path)).collect()] == [3]
+    assert not _has_state_store(spark, tmp_path)
