@@ -78,3 +78,13 @@ def test_newest_distribution_stays_when_older_versions_arrive_later(spark, tmp_p
     _arrive(spark, tmp_path, R.DISTRIBUTIONS, document | {"id": "3", "amount": "3", "updated_at": "2024-02-03T00:00:00"})
     assert [r["amount"] for r in keyed.stream_distribution_dedup(spark, str(tmp_path)).collect()] == [3]
     assert not _has_state_store(spark, tmp_path)
+
+
+def test_current_fund_record_stays_when_older_or_inactive_ones_arrive_later(spark, tmp_path):
+    fund = {"id": "1", "cnpj": "20000001000199", "ticker": "ABCD11"}
+    _arrive(spark, tmp_path, R.FUNDS, fund | {"name": "new", "updated_at": "2024-02-02T00:00:00"})
+    _arrive(spark, tmp_path, R.FUNDS, fund | {"name": "old", "updated_at": "2024-02-01T00:00:00"}, fund | {"name": "undated"})
+    assert [r["fund_name"] for r in keyed.stream_current_funds(spark, str(tmp_path)).collect()] == ["new"]
+    _arrive(spark, tmp_path, R.FUNDS, fund | {"name": "closed", "is_active": False, "updated_at": "2024-02-03T00:00:00"})
+    assert [r["fund_name"] for r in keyed.stream_current_funds(spark, str(tmp_path)).collect()] == ["new"]
+    assert not _has_state_store(spark, tmp_path)
