@@ -61,6 +61,15 @@ def test_a_batch_logged_twice_counts_once(spark, tmp_path):
     assert [tuple(r) for r in store.read("t").collect()] == [("k", "b")]
 
 
+def test_latest_close_stays_when_earlier_days_arrive_later(spark, tmp_path):
+    for day, close in ((3, "30"), (5, "50"), (4, "40")):
+        _bars(spark, tmp_path, [day], close)
+    assert [tuple(r)[2:] for r in keyed.stream_latest_close(spark, str(tmp_path)).collect()] == [(dt.date(2024, 1, 5), 50)]
+    _bars(spark, tmp_path, [2], "20")
+    assert [tuple(r)[2:] for r in keyed.stream_latest_close(spark, str(tmp_path)).collect()] == [(dt.date(2024, 1, 5), 50)]
+    assert not _has_state_store(spark, tmp_path)
+
+
 def _arrive(spark, zone, name: str, *payloads: dict) -> None:
     """One more arrival file of made-up records."""
     feed(spark, [json.dumps(p) for p in payloads]).coalesce(1).write.mode("append").parquet(str(zone / f"{name}.parquet"))
