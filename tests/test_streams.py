@@ -97,3 +97,15 @@ def test_current_fund_record_stays_when_older_or_inactive_ones_arrive_later(spar
     _arrive(spark, tmp_path, R.FUNDS, fund | {"name": "closed", "is_active": False, "updated_at": "2024-02-03T00:00:00"})
     assert [r["fund_name"] for r in keyed.stream_current_funds(spark, str(tmp_path)).collect()] == ["new"]
     assert not _has_state_store(spark, tmp_path)
+
+
+def test_bar_checks_withdraw_failures_of_replaced_bars(spark, tmp_path):
+    rule = "rule_id long, model string, check_kind string, column_name string, columns array<string>, min_value double, max_value double, strict boolean, pattern string, expected_length int, accepted_values array<string>"
+    rows = [(1, "stg_quotes", "non_negative", "close_price", *[None] * 7)]
+    spark.createDataFrame(rows, rule).write.parquet(str(tmp_path / f"{R.QUALITY_RULES}.parquet"))
+    bar = {"ticker": "ABCD11", "date": "2024-01-02"}
+    _arrive(spark, tmp_path, R.QUOTES, bar | {"close": "-1", "updated_at": "2024-01-02T00:00:00"})
+    assert [r["failures"] for r in keyed.stream_bar_checks(spark, str(tmp_path)).collect()] == [1]
+    _arrive(spark, tmp_path, R.QUOTES, bar | {"close": "1", "updated_at": "2024-01-03T00:00:00"})
+    assert [r["failures"] for r in keyed.stream_bar_checks(spark, str(tmp_path)).collect()] == [0]
+    assert not _has_state_store(spark, tmp_path)
