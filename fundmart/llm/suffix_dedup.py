@@ -39,7 +39,9 @@ LENGTH = 50
 ANCHOR = 24  # a multiple of 8; shorter strings recur by chance too often
 LONGEST_RUN = 64  # string starts in one fragment
 SLOTS = 1 << 29
+RANGE = 1 << 18  # slots whose anchors are counted together
 BITS = 32768  # of one row of the bit table
+TOGETHER = 1 << 22  # anchors that a task sorts before it passes them on
 SHARD_BYTES = 1 << 16
 BUCKET_BYTES = 1 << 18  # what a merge reads in each pass stays in the processor's cache
 CROWD = 10_000  # distinct fragments of one anchor that a task merges at most
@@ -76,26 +78,62 @@ def fragments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of each document, packed by the range that their slots fall in.
+
+    32 bits tell the anchors of a range apart: those of the slot and 14 more.
+    """
+
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        anchors = np.concatenate(found)
+        part = (anchors % np.uint64(SLOTS)) // np.uint64(RANGE)
+        rest = (anchors // np.uint64(SLOTS)) % np.uint64((1 << 32) // RANGE) * np.uint64(RANGE) + anchors % np.uint64(RANGE)
+        keys = np.sort(part << np.uint64(32) | rest)
+        keys = keys[np.append([True, True], keys[2:] != keys[:-2])[: len(keys)]]  # twice tells as much as more often
+        part = (keys >> np.uint64(32)).astype(np.int32)
+        start = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+        ends = np.append(start, len(part)).astype(np.int32) * 4
+        values = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(keys.astype(np.uint32))])
+        return pa.RecordBatch.from_arrays([pa.array(part[start]), values], ["part", "anchors"])
+
+    found, held = [], 0
     for batch in batches:
-        for text, row in zip(raw_bytes(batch.column("text")), batch.column("row_id").to_pylist(), strict=True):
-            slots = np.unique(fragments(text)[0] % np.uint64(SLOTS)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.full(len(slots), row))], ["slot", "row_id"])
+        for text in raw_bytes(batch.column("text")):
+            found.append(np.unique(fragments(text)[0]))
+            held += len(found[-1])
+            if held >= TOGETHER:
+                yield packed(found)
+                found, held = [], 0
+    if found:
+        yield packed(found)
+
 
+def _twice(table: pa.Table) -> pa.Table:
+    """A bit for every slot of a range, set where an anchor comes twice."""
+    anchors = np.sort(np.concatenate([np.frombuffer(a, np.uint32) for a in table.column("anchors").to_pylist()]))
+    bits = np.zeros(RANGE, bool)
+    bits[anchors[1:][anchors[1:] == anchors[:-1]] % RANGE] = True
+    return pa.Table.from_arrays([table.column("part")[:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["part", "bits"])
 
-def _bit_table(slots: DataFrame) -> bytes:
-    """A bit for every slot of anchors, set for the given ones, compressed; its size is fixed."""
-    bits = slots.groupBy(F.shiftright("slot", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(BITS - 1)).cast("long")).alias("bits"))
-    table = np.zeros((SLOTS // BITS, BITS // 8), np.uint8)
-    for part, found in stored(bits).toLocalIterator():
-        table[part] = np.frombuffer(found, np.uint8)
-    return zlib.compress(table.tobytes(), 1)
+
+def _bit_table(parts: DataFrame) -> bytes:
+    """The bits of all slots, given by rows of equally many, compressed; its size is fixed."""
+    table = np.zeros(SLOTS // 8, np.uint8)
+    for part, found in stored(parts).toLocalIterator():
+        table[part * len(found) : (part + 1) * len(found)] = np.frombuffer(found, np.uint8)
+    return zlib.compress(table.data, 1)
 
 
 def _repeated(documents: DataFrame) -> bytes:
     """The bit table of the anchors that two documents use."""
-    keyed = documents.select("text", F.xxhash64("id", "h").alias("row_id"))
-    slots = keyed.mapInArrow(_anchors, "slot int, row_id long").groupBy("slot").agg(F.min("row_id").alias("a"), F.max("row_id").alias("b"))
-    return _bit_table(slots.where(F.col("a") != F.col("b")))
+    anchors = documents.select("text").mapInArrow(_anchors, "part int, anchors binary")
+    return _bit_table(anchors.groupBy("part").applyInArrow(_twice, "part int, bits binary"))
+
+
+def _differing(several: DataFrame) -> bytes:
+    """The bit table of the given anchors."""
+    slots = several.select(F.col("anchor").bitwiseAND(F.lit(SLOTS - 1)).alias("slot"))
+    bits = F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(BITS - 1)))
+    return _bit_table(slots.groupBy(F.shiftright("slot", 15).cast("int").alias("part")).agg(bits.alias("bits")))
 
 
 def _held(text: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -169,7 +207,10 @@ def merge(transforms: list[np.ndarray], depth: int) -> np.ndarray:
 
 
 def _first_holders(table: pa.Table, names: list[str]) -> pa.Table:
-    """For every fragment of a bucket, its runs of strings and the first document that holds them."""
+    """For the fragments of a bucket, their runs of strings and the first document that holds them.
+
+    A fragment that comes once needs only the runs that an earlier document holds.
+    """
     kind = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "first": table.schema.field("first").type}))
     # No text holds the byte 255, so it can stand for 0, which ends texts here.
     texts = [t.replace(b"\0", b"\xff") for t in table.column("text").to_pylist()]
@@ -187,12 +228,19 @@ def _first_holders(table: pa.Table, names: list[str]) -> pa.Table:
     owner = np.repeat(np.arange(len(texts)), sizes)
     best = np.full(group.max() + 1, len(texts))
     np.minimum.at(best, group, rank[owner])
-    held, at, runs = best[group], 0, []
-    for size in sizes:
-        ranks = held[at : at + size - LENGTH]
+    held, rows, runs = best[group], [], []
+    begins = np.cumsum(sizes) - sizes
+    earlier = np.logical_or.reduceat(held < rank[owner], begins)
+    again = table.column("again").to_numpy()
+    for i in np.flatnonzero(earlier | again).tolist():
+        at = begins[i]
+        ranks = held[at : at + sizes[i] - LENGTH]
         change = [0, *(np.flatnonzero(np.diff(ranks)) + 1).tolist(), len(ranks)]
-        runs.append([{"start": a, "stop": b, "first": first[order[ranks[a]]]} for a, b in zip(change, change[1:], strict=False)])
-        at += size
+        found = [{"start": a, "stop": b, "first": first[order[ranks[a]]]} for a, b in zip(change, change[1:], strict=False) if again[i] or ranks[a] < rank[i]]
+        if found:
+            rows.append(i)
+            runs.append(found)
+    table = table.take(pa.array(rows, pa.int64()))
     return pa.Table.from_arrays([table.column("anchor"), table.column("key"), pa.array(runs, kind)], names)
 
 
@@ -224,13 +272,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     own = F.struct("id", "h")
     shared = spark.sparkContext.broadcast(_repeated(documents))
     found = stored(documents.select("id", "h", "text").mapInArrow(partial(_cut, shared=shared, names=schema.names), schema))
-    distinct = stored(found.groupBy("anchor", "key").agg(F.min(own).alias("first"), F.min("size").alias("size")))
+    distinct = stored(found.groupBy("anchor", "key").agg(F.min(own).alias("first"), F.min("size").alias("size"), (F.count("*") > 1).alias("again")))
 
     # A fragment alone with its anchor shares strings with its own copies only, so its bytes are not needed.
+    # One that comes once and holds its strings first has no repeats.
     several = stored(distinct.groupBy("anchor").count().where(F.col("count") > 1))
     run = F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop"), "first")
-    alone = distinct.join(several, "anchor", "left_anti").select("anchor", "key", F.array(run).alias("runs"))
-    differing = spark.sparkContext.broadcast(_bit_table(several.select(F.col("anchor").bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot"))))
+    alone = distinct.where("again").join(several, "anchor", "left_anti").select("anchor", "key", F.array(run).alias("runs"))
+    differing = spark.sparkContext.broadcast(_differing(several))
     texts = documents.select("text").mapInArrow(partial(_texts, differing=differing), "anchor long, key long, text binary")
     texts = texts.groupBy("anchor", "key").agg(F.max("text").alias("text"))
     rivals = stored(distinct.drop("size").join(several, "anchor").join(texts, ["anchor", "key"]))

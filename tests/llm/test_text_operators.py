@@ -110,6 +110,15 @@ def test_a_phrase_in_many_sentences_is_not_merged_in_one_task(spark, monkeypatch
     check_repeated_bytes(spark, texts)
 
 
+def test_different_anchors_of_one_slot_are_no_repeat(monkeypatch):
+    slots = suffix_dedup.SLOTS
+    anchors = {"a": [5, 9], "b": [5 + slots, 9], "c": [5 + 2 * slots, 12, 12]}
+    monkeypatch.setattr(suffix_dedup, "fragments", lambda text: (np.array(anchors[text.decode()], np.uint64),))
+    batches = suffix_dedup._anchors(iter([pa.RecordBatch.from_pydict({"text": list(anchors)})]))
+    (table,) = (suffix_dedup._twice(pa.Table.from_batches([b])) for b in batches)
+    assert np.flatnonzero(np.unpackbits(np.frombuffer(table["bits"][0].as_py(), np.uint8), bitorder="little")).tolist() == [9]
+
+
 def test_merged_transforms_group_equal_prefixes():
     shards = [[b"banana", b"bandana"], [b"ananas", b"canal"]]
     parts = [transform(s) for s in shards]
