@@ -52,3 +52,8 @@ def test_price_lookups_read_the_quotes_once(spark, data_dir, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "quotes"))
     assert plan_text(latest_quote_per_ticker(stored)).count("FileScan") == 1
     assert plan_text(month_last_quotes(month_quotes(stored))).count("FileScan") == 1
+
+
+def test_quotes_look_into_each_document_once(models):
+    """However many keys may hold a field, one pass over the document reads them all."""
+    assert plan_text(models.stg_quotes).count("variant_get(doc#") == 1
