@@ -115,21 +115,31 @@ def _twice(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([table.column("part")[:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["part", "bits"])
 
 
-def _bit_table(parts: DataFrame) -> bytes:
-    """The bits of all slots, given by rows of equally many, compressed; its size is fixed."""
-    table = np.zeros(SLOTS // 8, np.uint8)
-    for part, found in stored(parts).toLocalIterator():
-        table[part * len(found) : (part + 1) * len(found)] = np.frombuffer(found, np.uint8)
-    return zlib.compress(table.data, 1)
+def _bit_table(parts: DataFrame) -> Broadcast:
+    """The bits of all slots, given by rows of equally many, for the tasks that look them up; its size is fixed.
 
+    Each row stays compressed by itself, so that only tasks hold the whole table.
+    """
+    rows = {part: zlib.compress(found, 1) for part, found in stored(parts).toLocalIterator()}
+    return parts.sparkSession.sparkContext.broadcast(rows)
+
+
+def _slots(table: Broadcast) -> np.ndarray:
+    """The bit table, eight slots a byte."""
+    slots = np.zeros(SLOTS // 8, np.uint8)
+    for part, row in table.value.items():
+        found = np.frombuffer(zlib.decompress(row), np.uint8)
+        slots[part * len(found) : (part + 1) * len(found)] = found
+    return slots
 
-def _repeated(documents: DataFrame) -> bytes:
+
+def _repeated(documents: DataFrame) -> Broadcast:
     """The bit table of the anchors that two documents use."""
     anchors = documents.select("text").mapInArrow(_anchors, "part int, anchors binary")
     return _bit_table(anchors.groupBy("part").applyInArrow(_twice, "part int, bits binary"))
 
 
-def _differing(several: DataFrame) -> bytes:
+def _differing(several: DataFrame) -> Broadcast:
     """The bit table of the given anchors."""
     slots = several.select(F.col("anchor").bitwiseAND(F.lit(SLOTS - 1)).alias("slot"))
     bits = F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(BITS - 1)))
@@ -147,7 +157,7 @@ def _held(text: bytes, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str]) -> Iterator[pa.RecordBatch]:
     """The fragments of each document whose anchors others use as well, named by anchor and a hash."""
-    table = np.frombuffer(zlib.decompress(shared.value), np.uint8)
+    table = _slots(shared)
     for batch in batches:
         none = np.zeros(0, np.int64)
         owner, anchors, keys, starts, sizes = [none], [none], [none], [none], [none]
@@ -165,7 +175,7 @@ def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, names: list[str])
 
 def _texts(batches: Iterator[pa.RecordBatch], differing: Broadcast) -> Iterator[pa.RecordBatch]:
     """The bytes of fragments whose anchors have their bit set, once in a batch."""
-    table = np.frombuffer(zlib.decompress(differing.value), np.uint8)
+    table = _slots(differing)
     for batch in batches:
         found = {}
         for text in raw_bytes(batch.column("text")):
@@ -178,13 +188,23 @@ def _texts(batches: Iterator[pa.RecordBatch], differing: Broadcast) -> Iterator[
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of the texts, each ended by a 0 byte, and the places of its suffixes."""
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
-    ends = np.flatnonzero(joined == 0)
-    left = ends[np.searchsorted(ends, np.arange(len(joined)))] - np.arange(len(joined))
-    width = int(left.max()) + 1
-    padded = np.append(joined, np.zeros(width, np.uint8))
-    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[: len(joined)] * (np.arange(width) < left[:, None])
-    places = np.argsort(np.ascontiguousarray(suffixes).view(f"S{width}").ravel(), kind="stable")
-    return joined[places - 1], places
+    n, ended = len(joined), joined == 0
+    bits = np.uint64((n + 255).bit_length())
+    # Suffixes are ranked by their first byte, then by 2, 4, 8 and so on, until all differ. Ends rank by text.
+    rank = np.where(ended, np.cumsum(ended), len(texts) + joined.astype(np.int64)).astype(np.uint64)
+    reach = 1
+    while True:
+        keys = np.arange(n, dtype=np.uint64)
+        keys[: n - reach] |= rank[reach:] << bits
+        keys |= rank << (bits + bits)
+        keys.sort()
+        places = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        keys >>= bits
+        new = np.append(True, keys[1:] != keys[:-1])
+        if new.all():
+            return joined[places - 1], places
+        rank[places] = np.cumsum(new)
+        reach *= 2
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> np.ndarray:
@@ -265,13 +285,13 @@ def _whole_copies(documents: DataFrame) -> DataFrame:
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(id, h, spans): the byte ranges of ``documents`` (id, h, text) covered by strings of earlier ones."""
-    spark = documents.sparkSession
     schema = T.StructType([documents.schema["id"], documents.schema["h"]])
     for number in ("anchor", "key", "at", "size"):
         schema = schema.add(number, T.LongType())
     own = F.struct("id", "h")
-    shared = spark.sparkContext.broadcast(_repeated(documents))
+    shared = _repeated(documents)
     found = stored(documents.select("id", "h", "text").mapInArrow(partial(_cut, shared=shared, names=schema.names), schema))
+    shared.destroy()
     distinct = stored(found.groupBy("anchor", "key").agg(F.min(own).alias("first"), F.min("size").alias("size"), (F.count("*") > 1).alias("again")))
 
     # A fragment alone with its anchor shares strings with its own copies only, so its bytes are not needed.
@@ -279,10 +299,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     several = stored(distinct.groupBy("anchor").count().where(F.col("count") > 1))
     run = F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop"), "first")
     alone = distinct.where("again").join(several, "anchor", "left_anti").select("anchor", "key", F.array(run).alias("runs"))
-    differing = spark.sparkContext.broadcast(_differing(several))
+    differing = _differing(several)
     texts = documents.select("text").mapInArrow(partial(_texts, differing=differing), "anchor long, key long, text binary")
     texts = texts.groupBy("anchor", "key").agg(F.max("text").alias("text"))
     rivals = stored(distinct.drop("size").join(several, "anchor").join(texts, ["anchor", "key"]))
+    differing.destroy()
 
     crowded = rivals.where(F.col("count") > CROWD)
     merging = rivals.where(F.col("count") <= CROWD).drop("count")

@@ -119,6 +119,21 @@ def test_different_anchors_of_one_slot_are_no_repeat(monkeypatch):
     assert np.flatnonzero(np.unpackbits(np.frombuffer(table["bits"][0].as_py(), np.uint8), bitorder="little")).tolist() == [9]
 
 
+def test_bit_tables_stay_compressed_until_a_task_reads_them(spark):
+    slots = [0, 9, suffix_dedup.BITS + 1, suffix_dedup.SLOTS - 1]
+    table = suffix_dedup._differing(spark.createDataFrame([(s,) for s in slots], "anchor long"))
+    assert sum(map(len, table.value.values())) < 1000
+    found = suffix_dedup._slots(table)
+    assert [8 * int(i) + bit for i in np.flatnonzero(found) for bit in range(8) if found[i] >> bit & 1] == slots
+
+
+def test_equal_suffixes_are_ordered_by_text():
+    for texts in ([b"a"], [b"aaaa", b"aa", b"aaaa", b"b"], [b"ab" * 30, b"ab" * 30, b"ba\xff" * 20]):
+        joined = b"\0".join(texts) + b"\0"
+        suffixes = [(joined[i : joined.index(0, i)], i) for i in range(len(joined))]
+        assert transform(texts)[1].tolist() == [i for _, i in sorted(suffixes)]
+
+
 def test_merged_transforms_group_equal_prefixes():
     shards = [[b"banana", b"bandana"], [b"ananas", b"canal"]]
     parts = [transform(s) for s in shards]
