@@ -109,3 +109,19 @@ def test_bar_checks_withdraw_failures_of_replaced_bars(spark, tmp_path):
     _arrive(spark, tmp_path, R.QUOTES, bar | {"close": "1", "updated_at": "2024-01-03T00:00:00"})
     assert [r["failures"] for r in keyed.stream_bar_checks(spark, str(tmp_path)).collect()] == [0]
     assert not _has_state_store(spark, tmp_path)
+
+
+def test_indicators_follow_each_feed_by_itself(spark, tmp_path):
+    fund = {"id": "1", "cnpj": "20000001000199", "ticker": "ABCD11", "updated_at": "2024-01-01T00:00:00"}
+    _arrive(spark, tmp_path, R.FUNDS, fund)
+    for name in (R.TICKER_HISTORY, R.DISTRIBUTIONS, R.SPLITS, R.FII_MONTHLY, R.FIAGRO_MONTHLY):
+        _arrive(spark, tmp_path, name, {"id": "unusable"})
+    _bars(spark, tmp_path, [2], "20")
+    assert [r["latest_close_price"] for r in keyed.stream_fund_indicators(spark, str(tmp_path)).collect()] == [20]
+    store = store_for(spark, str(tmp_path))
+    held = {s: store.current(f"stream_fund_indicators__state__{s}").version for s in keyed.INDICATOR_STATES}
+
+    _bars(spark, tmp_path, [3], "30")
+    assert [r["latest_close_price"] for r in keyed.stream_fund_indicators(spark, str(tmp_path)).collect()] == [30]
+    now = {s: store.current(f"stream_fund_indicators__state__{s}").version for s in keyed.INDICATOR_STATES}
+    assert {s for s in now if now[s] != held[s]} == {"stg_quotes"}
